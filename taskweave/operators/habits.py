@@ -195,8 +195,13 @@ def completion_gaps(occurrences: DataFrame, settings: Settings = DEFAULT) -> Dat
 
 def habit_calendar(occurrences: DataFrame) -> DataFrame:
     """One row per day from each series' first to last completion date, with
-    a 0/1 flag for days on which an occurrence was completed."""
-    done = (with_series(occurrences).filter(F.col("todo_status") == DONE)
+    a 0/1 flag for days on which an occurrence was completed.
+
+    A done row without a completion time (the 1900 sentinel) has no day and
+    does not stretch the grid back to 1900.
+    """
+    done = (with_series(occurrences)
+            .filter((F.col("todo_status") == DONE) & (F.year("todo_completedtime") != 1900))
             .select("series_id", F.to_date("todo_completedtime").alias("day")))
     days = done.groupBy("series_id", "day").agg(F.lit(1).alias("done"))
     bounds = done.groupBy("series_id").agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
@@ -253,3 +258,40 @@ def _seven_day_counts(days: DataFrame, daily: DataFrame) -> DataFrame:
                   .groupBy("series_id", "_day").agg(F.sum("_n").alias("_n")))
     week = Window.partitionBy("series_id").orderBy(F.unix_date("_day")).rangeBetween(-6, 0)
     return tagged.select("series_id", "_day", F.coalesce(F.sum("_n").over(week), F.lit(0)).alias("done_last_7_days"))
+
+
+def trailing_misses(occurrences: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Misses since each series' last completion, reported as the maximum per
+    occurrence title (NULL unless positive).
+
+    The count is cancelled when, in due order, the last completion follows a
+    miss and precedes a done or open row: the miss was made up for. Every
+    step is an aggregate per series or a salted lookup, never a window over a
+    whole series.
+    """
+    rows = with_series(occurrences)
+    status = F.col("todo_status")
+    order_key = F.struct(*[F.col(c) for c in ORDER])
+    due_key = F.struct(F.col("todo_duedate"), F.col("todo_id"))
+    last_done = (rows.filter(status == DONE).groupBy("series_id")
+                     .agg(F.max(order_key).alias("_last"), F.max_by(due_key, order_key).alias("_last_due")))
+    keyed = salted_join(rows, last_done, ["series_id"], "left", "todo_id", settings.salt_buckets)
+    after = F.col("_last").isNull() | (order_key > F.col("_last"))
+    in_tail = ((status == MISSED) & after) | ((status == DONE) & (order_key == F.col("_last")))
+    before_due = due_key < F.col("_last_due")
+    after_due = due_key > F.col("_last_due")
+    per_series = keyed.groupBy("series_id").agg(
+        F.count(F.when((status == MISSED) & after, 1)).alias("_misses"),
+        F.max_by(status, F.when(before_due, due_key)).alias("_prev_status"),
+        F.min_by(status, F.when(after_due, due_key)).alias("_next_status"),
+    )
+    cancelled = (F.col("_prev_status") == MISSED) & F.col("_next_status").isin(DONE, OPEN)
+    per_series = per_series.select("series_id", F.when(cancelled, F.lit(0)).otherwise(F.col("_misses"))
+                                   .alias("_trailing"))
+    tail = keyed.filter(in_tail).select("todo_id", "series_id", "todo_title")
+    valued = salted_join(tail, per_series, ["series_id"], "left", "todo_id", settings.salt_buckets)
+    titles = rows.select("todo_title").distinct()
+    best = valued.groupBy("todo_title").agg(F.max("_trailing").alias("_best"))
+    return (titles.join(best, "todo_title", "left")
+                  .select("todo_title", F.when(F.col("_best") > 0, F.col("_best")).cast("bigint")
+                          .alias("trailing_misses")))

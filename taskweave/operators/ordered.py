@@ -6,7 +6,10 @@ all rows), so the scans here split each series into blocks instead:
 
 1. ``repartitionByRange`` on (group, order) samples the data and cuts it into
    contiguous ranges of similar size; a hot group spans many ranges. The range
-   number (``spark_partition_id``) is the block.
+   number (``spark_partition_id``) is the block. The blocked rows are
+   checkpointed to the shared checkpoint folder: range bounds come from a
+   sample, so every later step must read one fixed assignment rather than
+   re-sample (and a lost executor re-reads the files instead of re-sampling).
 2. Inside each (group, block) an ordinary window computes the running value.
 3. A small table with one row per (group, block) summarises each block and
    carries the running value of all earlier blocks (a window over at most
@@ -20,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from taskweave.sources.tables import shared_dir
+
 BLOCK = "_blk"
 
 
@@ -49,8 +54,10 @@ def ordered_scan(df: DataFrame, group: list[str], order: list[str],
     n = block_count(df.sparkSession, blocks)
     keys = [*group, BLOCK]
 
+    shared_dir(df.sparkSession)
     ranged = (df.repartitionByRange(n, *[F.col(c) for c in group], *[F.col(c) for c in order])
-                .withColumn(BLOCK, F.spark_partition_id()))
+                .withColumn(BLOCK, F.spark_partition_id())
+                .checkpoint(eager=True))
     inside = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in order])
     before = inside.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -95,3 +102,14 @@ def ordered_scan(df: DataFrame, group: list[str], order: list[str],
         out[name] = F.when(F.col("_lp").isNull(), F.col(f"_cp.{name}")).otherwise(F.col(f"_lp.{name}"))
     result = joined.withColumns(out)
     return result.select(*df.columns, *out.keys())
+
+
+def number_rows(df: DataFrame, order: list[str], name: str = "position", blocks: int = 0) -> DataFrame:
+    """Number rows 1, 2, 3… in ``order`` without a single-partition window.
+
+    ``order`` must identify a row. The numbering is a running count over a
+    range-partitioned copy, so its cost is spread over all tasks.
+    """
+    one = df.withColumn("_all", F.lit(0))
+    scanned = ordered_scan(one, ["_all"], order, counts_before={"_before": F.lit(1)}, blocks=blocks)
+    return scanned.withColumn(name, (F.col("_before") + 1).cast("int")).drop("_all", "_before")

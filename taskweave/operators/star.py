@@ -194,10 +194,13 @@ HABIT_FACT_COLUMNS = ["series_id", "done_streak", "missed_streak", "max_streak",
                       "habit_active", "done_run_count", "current_done_bucket", "current_missed_bucket"]
 
 
-def task_fact(stage: DataFrame, streaks: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Stage rows with habit statistics (NULL for other tasks), padded with
-    look-ahead placeholders. Both join sides are keyed by the unique task id."""
-    habit = streaks.select("todo_id", *HABIT_FACT_COLUMNS)
+def task_fact(stage: DataFrame, occurrences: DataFrame, streaks: DataFrame,
+              settings: Settings = DEFAULT) -> DataFrame:
+    """Stage rows with the recurring flag and habit statistics (NULL for other
+    tasks), padded with look-ahead placeholders. Every join is keyed by the
+    unique task id, so none of them is skewed."""
+    habit = (occurrences.select("todo_id", "is_repeat")
+             .join(streaks.select("todo_id", *HABIT_FACT_COLUMNS), "todo_id", "left"))
     with_habits = stage.join(habit, "todo_id", "left")
     return pad_lookahead(with_habits, settings)
 

@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from taskweave.config import DEFAULT, Settings
 from taskweave.operators import base, habits, star
 from taskweave.sources.extracts import Inputs
+from taskweave.sources.tables import stored_copy
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT, fmt: str = "parquet",
+                 materialize: bool = True):
         self.spark = spark
         self.settings = settings
         self.inputs = Inputs(spark, folder, fmt)
+        self.materialize = materialize
         self._overrides: dict[str, DataFrame] = {}
 
     def override(self, name: str, df: DataFrame) -> "Warehouse":
@@ -33,7 +36,12 @@ class Warehouse:
         return self
 
     def _get(self, name, build):
-        return self._overrides.get(name) if name in self._overrides else build()
+        """An override, else the built layer; layers that later stages read
+        more than once are stored as tables when ``materialize`` is set."""
+        if name in self._overrides:
+            return self._overrides[name]
+        df = build()
+        return stored_copy(df, name) if self.materialize else df
 
     # --- base -------------------------------------------------------------
     @cached_property
@@ -93,7 +101,7 @@ class Warehouse:
     # --- fact and views -----------------------------------------------------
     @cached_property
     def fact(self) -> DataFrame:
-        return self._get("fact", lambda: star.task_fact(self.stage, self.streaks, self.settings))
+        return self._get("fact", lambda: star.task_fact(self.stage, self.occurrences, self.streaks, self.settings))
 
     @cached_property
     def tasks_view(self) -> DataFrame:

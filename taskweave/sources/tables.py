@@ -132,3 +132,13 @@ def write_csv(df: DataFrame, target: str) -> str:
     """Write ``df`` as CSV with a header (doubled quotes inside values)."""
     df.write.mode("overwrite").option("header", True).option("escape", '"').csv(target)
     return target
+
+
+def stored_copy(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    Later stages start from the files (keeping column pruning and filter
+    pushdown), and a lost executor re-reads them instead of recomputing the
+    lineage.
+    """
+    return publish(df, run_dir(df.sparkSession, name))
