@@ -40,13 +40,14 @@ def list_folder_lookup(lists: DataFrame, folders: DataFrame, settings: Settings
     """One row per list id with its name and its folder's id and name."""
     f = folders.select(F.col("folder_id").alias("list_groupid"), F.col("folder_id").alias("_folder_id"),
                        F.col("folder_name").alias("_folder_name"))
-    return (salted_join(lists.select("list_id", "list_name", "list_groupid"), f, ["list_groupid"], "left",
-                        "list_id", settings.salt_buckets)
+    return (salted_join(lists.select("list_id", "list_name", "list_groupid", "list_closed"), f, ["list_groupid"],
+                        "left", "list_id", settings.salt_buckets)
             .select(F.col("list_id").alias("todo_projectid"), F.col("list_id").alias("_list_id"),
-                    F.col("list_name").alias("_list_name"), "_folder_id", "_folder_name"))
+                    F.col("list_name").alias("_list_name"), F.col("list_closed").alias("_list_closed"),
+                    "_folder_id", "_folder_name"))
 
 
-STAGE_KEYS = ["list_name", "folder_name", "list_key", "folder_key", "status_key",
+STAGE_KEYS = ["list_name", "folder_name", "list_closed", "list_key", "folder_key", "status_key",
               "due_date_key", "created_date_key", "completed_date_key"]
 
 
@@ -65,6 +66,7 @@ def stage_tasks(base: DataFrame, lists: DataFrame, folders: DataFrame, settings:
         *todo_cols,
         F.coalesce("_list_name", F.lit("default")).alias("list_name"),
         F.coalesce("_folder_name", F.lit("default")).alias("folder_name"),
+        F.coalesce("_list_closed", F.lit(False)).alias("list_closed"),
         surrogate_key(F.coalesce("_list_id", F.lit("default"))).alias("list_key"),
         surrogate_key(F.coalesce("_folder_id", F.lit("default"))).alias("folder_key"),
         surrogate_key(F.col("todo_status")).alias("status_key"),

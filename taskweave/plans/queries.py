@@ -15,9 +15,11 @@ from taskweave import schemas
 from taskweave.config import DEFAULT
 from taskweave.operators import base as base_ops
 from taskweave.operators import habits as habit_ops
+from taskweave.operators import progress as progress_ops
 from taskweave.operators import reports as R
 from taskweave.operators import star
 from taskweave.plans.warehouse import Warehouse
+from taskweave.sources.tables import run_dir, stored_copy, write_csv
 
 BASE_TASK_COLUMNS = [schemas.typed_name("task", c) for c in schemas.TASK_COLUMNS] + [
     f"todo_{c}_derived_date" for c in schemas.TASK_DERIVED_DATES]
@@ -86,7 +88,8 @@ def lookup_tasks(spark: SparkSession, folder: str) -> DataFrame:
 # --- stage and dimensions ---------------------------------------------------------
 
 def stage_tasks(spark: SparkSession, folder: str) -> DataFrame:
-    return _w(spark, folder).stage
+    """Staged tasks: the base task columns, list and folder names and keys."""
+    return _w(spark, folder).stage.drop("list_closed")
 
 
 def dim_statuses(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,3 +284,57 @@ def accomplishments(spark: SparkSession, folder: str) -> DataFrame:
 
 def tag_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return R.tag_backlog(_w(spark, folder).stage, DEFAULT)
+
+
+# --- progress and goals ---------------------------------------------------------
+
+def _pool(w: Warehouse) -> DataFrame:
+    return progress_ops.progress_pool(w.stage, DEFAULT)
+
+
+def list_progress(spark: SparkSession, folder: str) -> DataFrame:
+    return progress_ops.list_progress(_pool(_w(spark, folder)))
+
+
+def folder_progress(spark: SparkSession, folder: str) -> DataFrame:
+    return progress_ops.folder_progress(_pool(_w(spark, folder)))
+
+
+def progress_with_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    return progress_ops.progress_with_subtotals(_pool(_w(spark, folder)))
+
+
+def goal_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return progress_ops.goal_catalog(_w(spark, folder).stage, DEFAULT)
+
+
+def goal_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    return progress_ops.goal_tokens(_w(spark, folder).inputs.goal_mapping())
+
+
+def goal_matches(spark: SparkSession, folder: str) -> DataFrame:
+    w = _w(spark, folder)
+    return progress_ops.goal_matches(progress_ops.goal_catalog(w.stage, DEFAULT), w.inputs.goal_mapping())
+
+
+def goal_progress_detail(spark: SparkSession, folder: str) -> DataFrame:
+    w = _w(spark, folder)
+    matches = progress_ops.goal_matches(progress_ops.goal_catalog(w.stage, DEFAULT), w.inputs.goal_mapping())
+    return progress_ops.goal_progress_detail(matches, progress_ops.list_progress(_pool(w)))
+
+
+def goal_progress(spark: SparkSession, folder: str) -> DataFrame:
+    return progress_ops.goal_progress(goal_progress_detail(spark, folder))
+
+
+def unmapped_lists(spark: SparkSession, folder: str) -> DataFrame:
+    return progress_ops.unmapped_lists(_w(spark, folder).inputs.goal_mapping())
+
+
+def goal_mapping_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Regenerated goal mapping, also written as CSV with a header to a new run folder."""
+    w = _w(spark, folder)
+    refreshed = progress_ops.goal_mapping_refresh(progress_ops.list_progress(_pool(w)), w.inputs.goal_mapping())
+    stored = stored_copy(refreshed, "goal_mapping_refresh")
+    write_csv(stored.coalesce(1), run_dir(spark, "goal_mapping_csv"))
+    return stored.orderBy("folder_name", "list_name", F.col("goals").asc_nulls_last())
