@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from taskweave import schemas
 from taskweave.config import DEFAULT
+from taskweave.operators import audits as A
 from taskweave.operators import base as base_ops
 from taskweave.operators import habits as habit_ops
 from taskweave.operators import progress as progress_ops
@@ -338,3 +339,137 @@ def goal_mapping_refresh(spark: SparkSession, folder: str) -> DataFrame:
     stored = stored_copy(refreshed, "goal_mapping_refresh")
     write_csv(stored.coalesce(1), run_dir(spark, "goal_mapping_csv"))
     return stored.orderBy("folder_name", "list_name", F.col("goals").asc_nulls_last())
+
+
+# --- audits -------------------------------------------------------------------------
+
+def _unique_key_reports(w: Warehouse) -> list[DataFrame]:
+    return [
+        A.audit_unique(w.base_tasks, ["todo_id"], "base_tasks"),
+        A.audit_unique(w.base_lists, ["list_id"], "base_lists"),
+        A.audit_unique(w.base_folders, ["folder_id"], "base_folders"),
+        A.audit_unique(w.dim_statuses, ["todo_status"], "dim_statuses"),
+        A.audit_unique(w.dim_dates, ["date_key"], "dim_dates"),
+        A.audit_unique(w.fact.filter(F.col("todo_id").isNotNull()), ["todo_id", "lookahead_date"], "fact_todos"),
+    ]
+
+
+def audit_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return _union(_unique_key_reports(_w(spark, folder)))
+
+
+def audit_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    w = _w(spark, folder)
+    return _union([A.audit_not_null(w.inputs.extract(e), "id", t) for e, t in
+                   (("task", "task_extract"), ("list", "list_extract"), ("folder", "folder_extract"))])
+
+
+def _reference_reports(w: Warehouse) -> list[DataFrame]:
+    tasks = w.fact.filter(F.col("todo_id").isNotNull())
+    return [
+        A.audit_references(tasks, w.dim_lists, "list_key", "list_key", "list"),
+        A.audit_references(tasks, w.dim_folders, "folder_key", "folder_key", "folder"),
+        A.audit_references(tasks, w.dim_statuses, "status_key", "status_key", "status"),
+        A.audit_references(tasks, w.dim_dates, "due_date_key", "date_key", "due_date"),
+        A.audit_references(tasks, w.dim_dates, "created_date_key", "date_key", "created_date"),
+        A.audit_references(tasks, w.dim_dates, "completed_date_key", "date_key", "completed_date"),
+    ]
+
+
+def audit_references(spark: SparkSession, folder: str) -> DataFrame:
+    return _union(_reference_reports(_w(spark, folder)))
+
+
+def _rule_reports(w: Warehouse) -> list[DataFrame]:
+    status, done_at = F.col("todo_status"), F.col("todo_completedtime")
+    closed = status.isin("2", "-1")
+    has_bucket = F.col("done_bucket").isNotNull() | F.col("missed_bucket").isNotNull()
+    one_bucket = F.col("done_bucket").isNotNull() != F.col("missed_bucket").isNotNull()
+    occ = w.occurrences
+    return [
+        A.audit_rule(w.base_tasks, "completion", ((status == "0") & done_at.isNotNull())
+                     | (closed & done_at.isNull())),
+        A.audit_rule(occ, "recurring", ~((status == "0") & habit_ops.has_rule())
+                     & ~((status != "0") & (F.col("todo_repeattaskid") != "default"))),
+        A.audit_rule(w.buckets, "bucket", closed & ~one_bucket),
+        A.audit_rule(w.streaks, "streak", (has_bucket & ((F.col("done_streak") + F.col("missed_streak")) == 0))
+                     | (~has_bucket & (status != "0"))),
+        A.audit_rule(w.streaks, "attempts", F.col("attempts") <= 0),
+    ]
+
+
+def audit_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return _union(_rule_reports(_w(spark, folder)))
+
+
+def _row_count_reports(w: Warehouse) -> list[DataFrame]:
+    return [
+        A.audit_row_counts(w.occurrences, w.base_tasks, "occurrences_vs_base"),
+        A.audit_row_counts(w.buckets, w.occurrences, "buckets_vs_occurrences"),
+        A.audit_row_counts(w.streaks, w.buckets, "streaks_vs_buckets", "="),
+    ]
+
+
+def audit_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return _union(_row_count_reports(_w(spark, folder)))
+
+
+def audit_constant(spark: SparkSession, folder: str) -> DataFrame:
+    return A.audit_constant(_w(spark, folder).streaks, ["max_streak", "attempts"], "series_id")
+
+
+def audit_padded_key(spark: SparkSession, folder: str) -> DataFrame:
+    return A.audit_padded_key(_w(spark, folder).fact, "todo_id", DEFAULT.lookahead_days)
+
+
+def audit_null_outside_window(spark: SparkSession, folder: str) -> DataFrame:
+    return A.audit_null_outside_window(_w(spark, folder).fact)
+
+
+DERIVED_DATE_COLUMNS = [f"todo_{c}_derived_date" for c in schemas.TASK_DERIVED_DATES]
+
+
+def audit_date_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return A.audit_date_coverage(_w(spark, folder).stage, DERIVED_DATE_COLUMNS)
+
+
+def cast_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw values that fail their declared type, written to a quarantine table."""
+    w = _w(spark, folder)
+    failures = _union([A.cast_failures(w.inputs.extract(e), e, t) for e, t in
+                       (("task", "task_extract"), ("list", "list_extract"), ("folder", "folder_extract"))])
+    return stored_copy(failures, "quarantine")
+
+
+def warehouse_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per declared test of the build: failure count and pass flag."""
+    w = _w(spark, folder)
+    not_null = F.sum("null_ids")
+    checks = [
+        *[A.Check(f"unique_{t}", (lambda r=r: r)) for t, r in zip(
+            ["base_tasks_todo_id", "base_lists_list_id", "base_folders_folder_id", "dim_statuses_todo_status",
+             "dim_dates_date_key", "fact_todos_todo_id_lookahead_date"], _unique_key_reports(w))],
+        *[A.Check(f"not_null_{t}_id", (lambda e=e, t=t: A.audit_not_null(w.inputs.extract(e), "id", t)),
+                  lambda: not_null)
+          for e, t in (("task", "task_extract"), ("list", "list_extract"), ("folder", "folder_extract"))],
+        *[A.Check(f"relationship_{n}", (lambda r=r: r)) for n, r in zip(
+            ["list", "folder", "status", "due_date", "created_date", "completed_date"], _reference_reports(w))],
+        *[A.Check(f"rule_{n}", (lambda r=r: r)) for n, r in zip(
+            ["completion", "recurring", "bucket", "streak", "attempts"], _rule_reports(w))],
+        *[A.Check(f"row_count_{n}", (lambda r=r: r.filter(~F.col("passed")))) for n, r in zip(
+            ["occurrences_vs_base", "buckets_vs_occurrences", "streaks_vs_buckets"], _row_count_reports(w))],
+        A.Check("constant_series_statistics",
+                lambda: A.audit_constant(w.streaks, ["max_streak", "attempts"], "series_id")),
+        A.Check("padded_key_fact_todo_id", lambda: A.audit_padded_key(w.fact, "todo_id", DEFAULT.lookahead_days)),
+        A.Check("null_outside_window", lambda: A.audit_null_outside_window(w.fact)),
+        A.Check("date_coverage", lambda: A.audit_date_coverage(w.stage, DERIVED_DATE_COLUMNS)
+                .filter(F.col("status") == "error")),
+    ]
+    return A.run_checks(checks)
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

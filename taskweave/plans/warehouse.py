@@ -96,7 +96,8 @@ class Warehouse:
 
     @cached_property
     def streaks(self) -> DataFrame:
-        return self._get("streaks", lambda: habits.habit_streaks(self.occurrences, self.settings))
+        return self._get("streaks", lambda: habits.habit_streaks(
+            self.occurrences, self.settings, keep=["todo_status", "done_bucket", "missed_bucket"]))
 
     # --- fact and views -----------------------------------------------------
     @cached_property
