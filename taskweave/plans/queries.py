@@ -18,6 +18,7 @@ from taskweave.operators import base as base_ops
 from taskweave.operators import habits as habit_ops
 from taskweave.operators import progress as progress_ops
 from taskweave.operators import reports as R
+from taskweave.operators import search as search_ops
 from taskweave.operators import star
 from taskweave.plans.warehouse import Warehouse
 from taskweave.sources.tables import run_dir, stored_copy, write_csv
@@ -473,3 +474,27 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# --- search ---------------------------------------------------------------------------
+
+SEARCH_TERM = "garden review"
+
+
+def search_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    return search_ops.search_vocabulary(_w(spark, folder).fact, DEFAULT)
+
+
+def search_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings of every task, written as a table sorted by lexeme."""
+    return _w(spark, folder).postings
+
+
+def search_tasks(spark: SparkSession, folder: str, term: str = SEARCH_TERM) -> DataFrame:
+    w = _w(spark, folder)
+    return search_ops.search_tasks(w.fact, w.postings, term, DEFAULT)
+
+
+def batch_search(spark: SparkSession, folder: str) -> DataFrame:
+    w = _w(spark, folder)
+    return search_ops.batch_search(w.fact, w.postings, w.inputs.search_requests(), DEFAULT)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskweave.config import DEFAULT, Settings
-from taskweave.operators import base, habits, star
+from taskweave.operators import base, habits, search, star
 from taskweave.sources.extracts import Inputs
 from taskweave.sources.tables import stored_copy
 
@@ -104,6 +104,17 @@ class Warehouse:
     def fact(self) -> DataFrame:
         return self._get("fact", lambda: star.task_fact(self.stage, self.occurrences, self.streaks, self.settings))
 
+    @cached_property
+    def postings(self) -> DataFrame:
+        """Search postings, stored range-partitioned and sorted by lexeme so a
+        lookup of a few lexemes reads only the row groups whose statistics
+        cover them."""
+        if "postings" in self._overrides:
+            return self._overrides["postings"]
+        built = search.search_postings(self.fact, self.settings)
+        ordered = built.repartitionByRange(F.col("lexeme"))
+        return stored_copy(ordered, "search_postings", sort_within=["lexeme", "todo_id", "weight"])
+
     @cached_property
     def tasks_view(self) -> DataFrame:
         """Fact task rows (no placeholders) with the list and status attributes

@@ -134,11 +134,11 @@ def write_csv(df: DataFrame, target: str) -> str:
     return target
 
 
-def stored_copy(df: DataFrame, name: str) -> DataFrame:
+def stored_copy(df: DataFrame, name: str, sort_within: list[str] | None = None) -> DataFrame:
     """Write ``df`` once as Parquet under the shared folder and read it back.
 
     Later stages start from the files (keeping column pruning and filter
     pushdown), and a lost executor re-reads them instead of recomputing the
     lineage.
     """
-    return publish(df, run_dir(df.sparkSession, name))
+    return publish(df, run_dir(df.sparkSession, name), sort_within=sort_within)
