@@ -30,8 +30,9 @@ OCCURRENCE_COLUMNS = [
 ]
 
 
-def has_rule(c: Column = F.col("todo_repeatflag")) -> Column:
-    return c != "default"
+def has_rule(c: Column | None = None) -> Column:
+    """The row carries a repeat rule (defaults filled: no rule is 'default')."""
+    return (F.col("todo_repeatflag") if c is None else c) != "default"
 
 
 def habit_occurrences(tasks: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
