@@ -61,13 +61,14 @@ def recover_deleted(extract: DataFrame, history: DataFrame) -> DataFrame:
     return latest_closed_versions(history).join(present, "id", "left_anti")
 
 
-def conform(df: DataFrame, entity: str, offset_hours: int) -> DataFrame:
-    """Cast cleaned text to typed, prefixed columns in one projection."""
+def conform(df: DataFrame, entity: str, offset_hours: int, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cast cleaned text to typed, prefixed columns in one projection; ``keep``
+    names extra columns carried through unchanged."""
     cols = []
     for c in schemas.ENTITIES[entity]["columns"]:
         t = schemas.column_type(entity, c)
         cols.append(typed_value(F.col(c), t, offset_hours).alias(schemas.typed_name(entity, c)))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
 def repair_status(df: DataFrame) -> DataFrame:

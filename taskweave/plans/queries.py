@@ -17,11 +17,13 @@ from taskweave.operators import audits as A
 from taskweave.operators import base as base_ops
 from taskweave.operators import habits as habit_ops
 from taskweave.operators import progress as progress_ops
+from taskweave.operators import refresh as refresh_ops
 from taskweave.operators import reports as R
 from taskweave.operators import search as search_ops
 from taskweave.operators import star
+from taskweave.plans import refresh as refresh_plan
 from taskweave.plans.warehouse import Warehouse
-from taskweave.sources.tables import run_dir, stored_copy, write_csv
+from taskweave.sources.tables import VersionedTable, run_dir, stored_copy, write_csv
 
 BASE_TASK_COLUMNS = [schemas.typed_name("task", c) for c in schemas.TASK_COLUMNS] + [
     f"todo_{c}_derived_date" for c in schemas.TASK_DERIVED_DATES]
@@ -498,3 +500,39 @@ def search_tasks(spark: SparkSession, folder: str, term: str = SEARCH_TERM) -> D
 def batch_search(spark: SparkSession, folder: str) -> DataFrame:
     w = _w(spark, folder)
     return search_ops.batch_search(w.fact, w.postings, w.inputs.search_requests(), DEFAULT)
+
+
+# --- incremental and streaming refresh -----------------------------------------------
+
+def changed_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    """Change rows an incremental refresh applies: new since the base table's
+    latest modification, or completed late within the look-back."""
+    w = _w(spark, folder)
+    typed = refresh_ops.typed_changes(w.inputs.task_changes(), DEFAULT)
+    return (refresh_ops.changed_rows(typed, w.base_tasks, DEFAULT)
+            .select("todo_id", "todo_modifiedtime", "todo_completedtime", "arrived_at"))
+
+
+def _base_table(spark: SparkSession, w: Warehouse) -> VersionedTable:
+    """A versioned base task table whose first version is a full build."""
+    table = VersionedTable(spark, run_dir(spark, "base_tasks_table"))
+    table.write(w.base_tasks.select(*BASE_TASK_COLUMNS), version=refresh_plan.BASE_VERSION)
+    return table
+
+
+def incremental_task_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Base task table after applying the change feed as one incremental refresh."""
+    w = Warehouse(spark, folder, DEFAULT, materialize=False)
+    table = _base_table(spark, w)
+    ids = refresh_plan.extract_ids_of(w.inputs.extract("task"))
+    return refresh_plan.refresh_base(table, w.inputs.task_changes(), ids, DEFAULT)
+
+
+def stream_task_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Base task table after draining the change feed as a stream."""
+    w = Warehouse(spark, folder, DEFAULT, materialize=False)
+    table = _base_table(spark, w)
+    ids = refresh_plan.extract_ids_of(w.inputs.extract("task"))
+    refresh_plan.stream_refresh_base(spark, w.inputs.path("task_changes"), table, ids,
+                                     run_dir(spark, "stream_task_refresh_checkpoint"), DEFAULT)
+    return table.read()
