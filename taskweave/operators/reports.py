@@ -472,3 +472,15 @@ def tag_backlog(stage: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     n = (F.col("untagged_count") + F.col("context_count")).cast("decimal(38,0)")
     score = F.round(F.lit(100) - F.try_divide(F.lit(100) * c, c + n), 2).cast("decimal(10,2)")
     return counts.select("*", F.when((c + n) > 0, score).alias("score"))
+
+
+def task_tags(tasks: DataFrame) -> DataFrame:
+    """One row per (task, position, tag) of the list-like tags text.
+
+    The text is read as a JSON array that may use single quotes; a value that
+    does not parse, or an empty list, gives no rows. Tags keep case and inner
+    spaces.
+    """
+    parsed = F.from_json(F.col("todo_tags"), "array<string>", {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+    return (tasks.select("todo_id", F.posexplode(parsed).alias("position", "tag"))
+                 .select("todo_id", F.col("position").cast("int"), "tag"))

@@ -536,3 +536,15 @@ def stream_task_refresh(spark: SparkSession, folder: str) -> DataFrame:
     refresh_plan.stream_refresh_base(spark, w.inputs.path("task_changes"), table, ids,
                                      run_dir(spark, "stream_task_refresh_checkpoint"), DEFAULT)
     return table.read()
+
+
+def stream_batch_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Search requests answered as a stream against the stored postings."""
+    w = _w(spark, folder)
+    answers = VersionedTable(spark, run_dir(spark, "search_answers"))
+    return refresh_plan.stream_batch_search(spark, w.inputs.path("search_requests"), w.fact, w.postings, answers,
+                                            run_dir(spark, "stream_batch_search_checkpoint"), DEFAULT)
+
+
+def task_tags(spark: SparkSession, folder: str) -> DataFrame:
+    return R.task_tags(_w(spark, folder).base_tasks)

@@ -93,6 +93,17 @@ class VersionedTable:
             raise FileNotFoundError(f"no published version under {self.root}")
         return self.spark.read.parquet(self.version_path(version))
 
+    def read_all(self, schema=None) -> DataFrame:
+        """Every published version together, for tables that grow by appending
+        one version per batch."""
+        paths = [self.version_path(v) for v in self.versions()]
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        if not paths:
+            if schema is None:
+                raise FileNotFoundError(f"no published version under {self.root}")
+            return self.spark.createDataFrame([], schema)
+        return reader.parquet(*paths)
+
     def write(self, df: DataFrame, partition_by: list[str] | None = None,
               sort_within: list[str] | None = None, version: str | None = None) -> str:
         """Write ``df`` as a new version and publish it; returns the version id.
