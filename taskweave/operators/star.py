@@ -224,7 +224,7 @@ def wide_table(fact: DataFrame, lists: DataFrame, folders: DataFrame, statuses:
     f_dim = folders.drop("folder_name").withColumnRenamed("folder_key", "_fk")
     s_dim = statuses.drop("todo_status").withColumnRenamed("status_key", "_sk")
     spread = F.coalesce(F.col("todo_id"), F.col("lookahead_date").cast("string"))
-    rows = fact.withColumns({"_lk": F.col("list_key"), "_fk": F.col("folder_key"), "_sk": F.col("status_key"),
+    rows = fact.drop("list_closed").withColumns({"_lk": F.col("list_key"), "_fk": F.col("folder_key"), "_sk": F.col("status_key"),
                              "_spread": spread})
     rows = salted_join(rows, l_dim, ["_lk"], "left", "_spread", settings.salt_buckets)
     rows = salted_join(rows, f_dim, ["_fk"], "left", "_spread", settings.salt_buckets)

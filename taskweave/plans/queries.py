@@ -22,6 +22,7 @@ from taskweave.operators import reports as R
 from taskweave.operators import search as search_ops
 from taskweave.operators import star
 from taskweave.plans import refresh as refresh_plan
+from taskweave.plans.build import build_warehouse
 from taskweave.plans.warehouse import Warehouse
 from taskweave.sources.tables import VersionedTable, run_dir, stored_copy, write_csv
 
@@ -444,11 +445,10 @@ def cast_failures(spark: SparkSession, folder: str) -> DataFrame:
     return stored_copy(failures, "quarantine")
 
 
-def warehouse_tests(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per declared test of the build: failure count and pass flag."""
-    w = _w(spark, folder)
+def _warehouse_checks(w: Warehouse) -> list[A.Check]:
+    """Every declared test of the build, each counting its failures."""
     not_null = F.sum("null_ids")
-    checks = [
+    return [
         *[A.Check(f"unique_{t}", (lambda r=r: r)) for t, r in zip(
             ["base_tasks_todo_id", "base_lists_list_id", "base_folders_folder_id", "dim_statuses_todo_status",
              "dim_dates_date_key", "fact_todos_todo_id_lookahead_date"], _unique_key_reports(w))],
@@ -468,7 +468,16 @@ def warehouse_tests(spark: SparkSession, folder: str) -> DataFrame:
         A.Check("date_coverage", lambda: A.audit_date_coverage(w.stage, DERIVED_DATE_COLUMNS)
                 .filter(F.col("status") == "error")),
     ]
-    return A.run_checks(checks)
+
+
+def warehouse_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per declared test of the build: failure count and pass flag."""
+    return A.run_checks(_warehouse_checks(_w(spark, folder)))
+
+
+def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole build and report each published table and test."""
+    return build_warehouse(spark, folder, DEFAULT, tests=lambda w: A.run_checks(_warehouse_checks(w)))
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
