@@ -353,7 +353,7 @@ def _unique_key_reports(w: Warehouse) -> list[DataFrame]:
         A.audit_unique(w.base_lists, ["list_id"], "base_lists"),
         A.audit_unique(w.base_folders, ["folder_id"], "base_folders"),
         A.audit_unique(w.dim_statuses, ["todo_status"], "dim_statuses"),
-        A.audit_unique(w.dim_dates, ["date_key"], "dim_dates"),
+        A.audit_unique(w.dim_dates, ["date_id"], "dim_dates"),
         A.audit_unique(w.fact.filter(F.col("todo_id").isNotNull()), ["todo_id", "lookahead_date"], "fact_todos"),
     ]
 
@@ -451,7 +451,7 @@ def _warehouse_checks(w: Warehouse) -> list[A.Check]:
     return [
         *[A.Check(f"unique_{t}", (lambda r=r: r)) for t, r in zip(
             ["base_tasks_todo_id", "base_lists_list_id", "base_folders_folder_id", "dim_statuses_todo_status",
-             "dim_dates_date_key", "fact_todos_todo_id_lookahead_date"], _unique_key_reports(w))],
+             "dim_dates_date_id", "fact_todos_todo_id_lookahead_date"], _unique_key_reports(w))],
         *[A.Check(f"not_null_{t}_id", (lambda e=e, t=t: A.audit_not_null(w.inputs.extract(e), "id", t)),
                   lambda: not_null)
           for e, t in (("task", "task_extract"), ("list", "list_extract"), ("folder", "folder_extract"))],
