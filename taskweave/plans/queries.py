@@ -16,6 +16,7 @@ from taskweave.config import DEFAULT
 from taskweave.operators import audits as A
 from taskweave.operators import base as base_ops
 from taskweave.operators import habits as habit_ops
+from taskweave.operators import incremental as incremental_ops
 from taskweave.operators import progress as progress_ops
 from taskweave.operators import refresh as refresh_ops
 from taskweave.operators import reports as R
@@ -557,3 +558,79 @@ def stream_batch_search(spark: SparkSession, folder: str) -> DataFrame:
 
 def task_tags(spark: SparkSession, folder: str) -> DataFrame:
     return R.task_tags(_w(spark, folder).base_tasks)
+
+
+FACT_REFRESH_COLUMNS = ["todo_id", "lookahead_date", "lookahead_flag", "todo_status", "done_streak", "max_streak",
+                        "warning"]
+
+
+def incremental_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Task fact refreshed from the change feed: touched tasks and affected
+    habit series are rebuilt, placeholders regenerated, and the result is
+    published as a new version of the fact table."""
+    w = _w(spark, folder)
+    fact_table = VersionedTable(spark, run_dir(spark, "fact_table"))
+    fact_table.write(w.fact)
+    old_base = w.base_tasks
+    table = VersionedTable(spark, run_dir(spark, "base_tasks_table"))
+    table.write(old_base.select(*BASE_TASK_COLUMNS), version=refresh_plan.BASE_VERSION)
+    ids = refresh_plan.extract_ids_of(w.inputs.extract("task"))
+    typed = refresh_ops.typed_changes(w.inputs.task_changes(), DEFAULT)
+    selected = refresh_ops.select_changes(typed, table.read(), ids, DEFAULT)
+    touched = stored_copy(selected.select("todo_id").distinct(), "touched_ids")
+    new_base = refresh_plan.refresh_base(table, w.inputs.task_changes(), ids, DEFAULT)
+    old_fact = fact_table.read()
+    refreshed = incremental_ops.refresh_fact(old_fact, new_base, old_base, touched, w.base_lists, w.base_folders,
+                                             DEFAULT)
+    fact_table.write(refreshed.select(*old_fact.columns))
+    return fact_table.read().select(*FACT_REFRESH_COLUMNS)
+
+
+def stream_habit_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Habit streaks kept current while the change feed is drained as a stream;
+    each micro-batch recomputes the series it touches and publishes a new
+    version of the streak table."""
+    w = _w(spark, folder)
+    streak_table = VersionedTable(spark, run_dir(spark, "habit_streaks_table"))
+    streak_table.write(w.streaks, version=refresh_plan.BASE_VERSION)
+    table = _base_table(spark, w)
+    ids = refresh_plan.extract_ids_of(w.inputs.extract("task"))
+
+    def on_batch(previous, updated, touched, batch_id):
+        version = refresh_plan.batch_version(batch_id)
+        if version in streak_table.versions():
+            return
+        old_clean, new_clean = star.clean_tasks(previous), star.clean_tasks(updated)
+        series = incremental_ops.affected_series(old_clean, new_clean, touched)
+        streak_table.write(incremental_ops.refresh_streaks(streak_table.read(), new_clean, series, DEFAULT),
+                           version=version)
+
+    refresh_plan.stream_refresh_base(spark, w.inputs.path("task_changes"), table, ids,
+                                     run_dir(spark, "stream_habit_streaks_checkpoint"), DEFAULT, on_batch=on_batch)
+    return streak_table.read().select(*habit_ops.STREAK_COLUMNS)
+
+
+def stream_daily_completed(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily completion counts per folder and list maintained from the change
+    stream: each touched task leaves its old day's count and joins its new one."""
+    w = _w(spark, folder)
+    counts_table = VersionedTable(spark, run_dir(spark, "daily_completed_table"))
+    counts_table.write(incremental_ops.completion_counts(w.fact.filter(F.col("todo_id").isNotNull())),
+                       version=refresh_plan.BASE_VERSION)
+    table = _base_table(spark, w)
+    ids = refresh_plan.extract_ids_of(w.inputs.extract("task"))
+
+    def on_batch(previous, updated, touched, batch_id):
+        version = refresh_plan.batch_version(batch_id)
+        if version in counts_table.versions():
+            return
+        old_rows = star.stage_tasks(previous.join(touched, "todo_id", "left_semi"), w.base_lists, w.base_folders)
+        new_rows = star.stage_tasks(updated.join(touched, "todo_id", "left_semi"), w.base_lists, w.base_folders)
+        counts_table.write(incremental_ops.refresh_completion_counts(counts_table.read(), old_rows, new_rows),
+                           version=version)
+
+    refresh_plan.stream_refresh_base(spark, w.inputs.path("task_changes"), table, ids,
+                                     run_dir(spark, "stream_daily_completed_checkpoint"), DEFAULT,
+                                     on_batch=on_batch)
+    return counts_table.read().select("folder_name", "list_name", "completed_date",
+                                      F.col("tasks_completed").cast("bigint"))
