@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from taskweave.config import DEFAULT, Settings
 from taskweave.functions.stem import stem
-from taskweave.operators.ordered import number_rows
+from taskweave.operators.ordered import number_rows, ordered_scan
 from taskweave.operators.reports import link as task_link
 from taskweave.operators.skew import salted_join
 
@@ -215,3 +215,95 @@ def batch_search(fact: DataFrame, postings: DataFrame, requests: DataFrame,
 
     ranked = ranked_incl.unionByName(ranked_excl)
     return top_pages(ranked, bounds, [F.col("rank").desc(), F.col("todo_id")], ["todo_id", "rank"])
+
+
+def _browse_key(kind: Column, list_id: Column, status: Column) -> Column:
+    """Partition a browse request reads: which of list and status it filters on."""
+    return F.concat_ws("|", kind.cast("string"), F.coalesce(list_id, F.lit("")), F.coalesce(status, F.lit("")))
+
+
+def _kind(list_id: Column, status: Column) -> Column:
+    return list_id.isNotNull().cast("int") * 2 + status.isNotNull().cast("int")
+
+
+def browse_tasks(fact: DataFrame, postings: DataFrame, requests: DataFrame,
+                 settings: Settings = DEFAULT) -> DataFrame:
+    """One page of tasks per browse request, ordered by due time then id.
+
+    Filters: every query word is a whole word (token) of the title, content,
+    list name, folder name or tags; '-word' excludes; list id, status and an
+    inclusive due-date range. Requests with words are answered from the
+    literal postings. Requests without words read the tasks of the partition
+    their list and status filters select, ordered by (due, id): the due range
+    is a contiguous run of positions found with running counts, and only the
+    positions of the requested page (plus the number of excluded tasks) are
+    joined, so no request is paired with every task.
+    """
+    tasks = (fact.filter(F.col("todo_id").isNotNull())
+                 .select("todo_id", "todo_projectid", "todo_status", "todo_duedate", "todo_title",
+                         F.to_date("todo_duedate").alias("_due")))
+    reqs = requests.select("request_id", "query", "list_id", "status", "due_from", "due_to", "page", "page_size")
+    bounds = page_bounds(reqs, settings)
+    words = query_words(reqs.filter(F.col("query").isNotNull()))
+    literal = postings.filter(F.col("weight").isin("B", "C"))
+    matched = match_requests(literal, words.select("*"), settings)
+    need = include_counts(words)
+    order = [F.col("todo_duedate").asc_nulls_last(), F.col("todo_id")]
+    out_cols = ["todo_id", "todo_title", "todo_duedate"]
+
+    def passes(r: DataFrame) -> DataFrame:
+        return r.filter((F.col("list_id").isNull() | (F.col("list_id") == F.col("todo_projectid")))
+                        & (F.col("status").isNull() | (F.col("status") == F.col("todo_status")))
+                        & (F.col("due_from").isNull() | (F.col("_due") >= F.col("due_from")))
+                        & (F.col("due_to").isNull() | (F.col("_due") <= F.col("due_to"))))
+
+    with_words = need.filter(F.col("include_words") > 0)
+    found = (matched.join(with_words, "request_id")
+                    .filter((F.col("matched_words") == F.col("include_words")) & ~F.col("has_excluded"))
+                    .select("request_id", "todo_id"))
+    by_words = passes(found.join(tasks, "todo_id").join(reqs, "request_id")).select("request_id", *out_cols)
+
+    # Requests without include words: positional reads inside their partition.
+    plain = reqs.join(with_words.select("request_id"), "request_id", "left_anti")
+    plain = plain.withColumn("_key", _browse_key(_kind(F.col("list_id"), F.col("status")), F.col("list_id"),
+                                                 F.col("status")))
+    kinds = [r[0] for r in plain.select(_kind(F.col("list_id"), F.col("status"))).distinct().collect()]
+    if not kinds:
+        return top_pages(by_words, bounds, order, out_cols)
+    keyed = tasks.select("*", F.explode(F.array(*[
+        _browse_key(F.lit(k), F.col("todo_projectid") if k & 2 else F.lit(None).cast("string"),
+                    F.col("todo_status") if k & 1 else F.lit(None).cast("string")) for k in kinds])).alias("_key"))
+    numbered = ordered_scan(keyed, ["_key"], ["todo_duedate", "todo_id"], counts_before={"_pos": F.lit(1)},
+                            blocks=settings.scan_blocks).withColumn("_pos", F.col("_pos") + 1)
+
+    # Running counts per (partition, due day) locate each request's due range.
+    daily = keyed.groupBy("_key", "_due").agg(F.count(F.lit(1)).alias("_n"))
+    marks = (daily.select("_key", "_due", F.lit(1).alias("_tie"), F.lit(None).cast("bigint").alias("request_id"),
+                          F.lit(None).cast("string").alias("_side"), "_n")
+             .unionByName(plain.filter(F.col("due_from").isNotNull()).select(
+                 "_key", F.col("due_from").alias("_due"), F.lit(0).alias("_tie"), "request_id",
+                 F.lit("from").alias("_side"), F.lit(0).cast("bigint").alias("_n")))
+             .unionByName(plain.filter(F.col("due_to").isNotNull()).select(
+                 "_key", F.col("due_to").alias("_due"), F.lit(2).alias("_tie"), "request_id",
+                 F.lit("to").alias("_side"), F.lit(0).cast("bigint").alias("_n"))))
+    scanned = ordered_scan(marks, ["_key"], ["_due", "_tie", "request_id", "_side"],
+                           counts_before={"_before": F.col("_n")}, blocks=settings.scan_blocks)
+    edges = (scanned.filter(F.col("request_id").isNotNull()).groupBy("request_id")
+                    .agg(F.max(F.when(F.col("_side") == "from", F.col("_before") + 1)).alias("_lo"),
+                         F.max(F.when(F.col("_side") == "to", F.col("_before"))).alias("_hi")))
+    sizes = daily.groupBy("_key").agg(F.sum("_n").alias("_size"))
+    excluded = matched.filter(F.col("has_excluded")).select("request_id", "todo_id")
+    n_excluded = excluded.groupBy("request_id").agg(F.count(F.lit(1)).alias("_n_excl"))
+    ranged = (plain.join(bounds, "request_id").join(edges, "request_id", "left").join(sizes, "_key", "left")
+                   .join(n_excluded, "request_id", "left")
+                   .select("request_id", "_key",
+                           F.coalesce("_lo", F.lit(1)).alias("_lo"),
+                           F.least(F.coalesce("_hi", "_size", F.lit(0)),
+                                   F.coalesce("_lo", F.lit(1)) + F.col("_last") - 1
+                                   + F.coalesce("_n_excl", F.lit(0))).alias("_end")))
+    reach = (ranged.filter(F.col("_end") >= F.col("_lo"))
+                   .select("request_id", "_key", F.explode(F.sequence("_lo", "_end")).alias("_pos")))
+    by_position = (reach.join(numbered, ["_key", "_pos"])
+                        .join(excluded, ["request_id", "todo_id"], "left_anti")
+                        .select("request_id", *out_cols))
+    return top_pages(by_words.unionByName(by_position), bounds, order, out_cols)

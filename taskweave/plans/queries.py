@@ -634,3 +634,9 @@ def stream_daily_completed(spark: SparkSession, folder: str) -> DataFrame:
                                      on_batch=on_batch)
     return counts_table.read().select("folder_name", "list_name", "completed_date",
                                       F.col("tasks_completed").cast("bigint"))
+
+
+def browse_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each browse request answered with one page of matching tasks."""
+    w = _w(spark, folder)
+    return search_ops.browse_tasks(w.fact, w.postings, w.inputs.search_requests(), DEFAULT)
