@@ -18,6 +18,16 @@ from taskweave.functions.cleaning import cast_fails, is_null_token
 
 OPEN, DONE, MISSED = "0", "2", "-1"
 
+# Reference SQL (DuckDB, raw tables as views) for the NULL-id counts of the extracts.
+NULL_ID_COUNTS_SQL = """
+select 'task_extract' as table_name, count(*) filter (where id is null or id in ('', '[]', 'nan', 'None')) as null_ids
+from task_extract
+union all
+select 'list_extract', count(*) filter (where id is null or id in ('', '[]', 'nan', 'None')) from list_extract
+union all
+select 'folder_extract', count(*) filter (where id is null or id in ('', '[]', 'nan', 'None')) from folder_extract
+"""
+
 
 def audit_unique(df: DataFrame, cols: list[str], table_name: str) -> DataFrame:
     """Keys (one or more columns) that occur more than once."""

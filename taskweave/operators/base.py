@@ -18,6 +18,20 @@ from taskweave.functions.cleaning import MISSING_TS, null_token, parse_time, typ
 from taskweave.operators.dedup import latest_per_key
 
 
+# Reference SQL (DuckDB, raw tables as views) for tasks gone from the extract:
+# the latest closed history version of every id the extract no longer has.
+DELETED_TASKS_SQL = """
+with closed as (
+    select id, title, status, valid_from, valid_to,
+           row_number() over (partition by id order by valid_to desc, valid_from desc) as rn
+    from task_history
+    where valid_to is not null and id is not null
+)
+select id, title, status, valid_from, valid_to
+from closed
+where rn = 1 and id not in (select id from task_extract where id is not null)
+"""
+
 def normalize_nulls(df: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Missing-value tokens become NULL in every (or every named) string column."""
     names = set(columns or df.columns)
