@@ -93,9 +93,16 @@ def lookup_tasks(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- stage and dimensions ---------------------------------------------------------
 
+STAGE_COLUMNS = ["todo_id", "todo_status", "todo_title", "list_name", "folder_name", "list_key", "folder_key",
+                 "status_key", "due_date_key", "created_date_key", "completed_date_key"]
+
+
 def stage_tasks(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged tasks: the base task columns, list and folder names and keys."""
-    return _w(spark, folder).stage.drop("list_closed")
+    """Staged tasks: list and folder names, dimension keys, then the other
+    default-filled task columns."""
+    stage = _w(spark, folder).stage
+    rest = [c for c in stage.columns if c.startswith("todo_") and c not in STAGE_COLUMNS]
+    return stage.select(*STAGE_COLUMNS, *rest)
 
 
 def dim_statuses(spark: SparkSession, folder: str) -> DataFrame:
@@ -607,7 +614,8 @@ def stream_habit_streaks(spark: SparkSession, folder: str) -> DataFrame:
 
     refresh_plan.stream_refresh_base(spark, w.inputs.path("task_changes"), table, ids,
                                      run_dir(spark, "stream_habit_streaks_checkpoint"), DEFAULT, on_batch=on_batch)
-    return streak_table.read().select(*habit_ops.STREAK_COLUMNS)
+    return streak_table.read().select("todo_id", "series_id", "done_streak", "missed_streak", "max_streak",
+                                      "attempts", "warning", "habit_active")
 
 
 def stream_daily_completed(spark: SparkSession, folder: str) -> DataFrame:
