@@ -350,8 +350,9 @@ def inbox_by_list(view: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     rows = classify(view, settings).filter(
         F.coalesce(F.col("list_isactive"), F.lit(False)) & (F.col("folder_name") != settings.work_folder))
     per_list = rows.groupBy("list_name").agg(count_if(conds["inbox"], "inbox")).filter(F.col("inbox") > 0)
-    total = per_list.agg(F.count(F.lit(1)).alias("lists_to_go"))
-    return per_list.crossJoin(total).select("list_name", "inbox", "lists_to_go").orderBy(
+    # The number of lists is one scalar: count it once and attach it as a literal.
+    lists_to_go = per_list.count()
+    return per_list.select("list_name", "inbox", F.lit(lists_to_go).cast("bigint").alias("lists_to_go")).orderBy(
         F.col("inbox").desc(), "list_name")
 
 
@@ -360,7 +361,12 @@ def attention_summary(view: DataFrame, tasks: DataFrame, settings: Settings = DE
     m = classify(view, settings).agg(count_if(conds["overdue_today"], "overdue_today"),
                                      count_if(conds["priority_clarify"], "priority_clarify"))
     loops = open_loops_count(tasks, settings)
-    row = m.crossJoin(loops)
+    # Two one-row aggregates combined by a union and a second aggregation.
+    row = (m.select("overdue_today", "priority_clarify", F.lit(None).cast("int").alias("open_loops"))
+            .unionByName(loops.select(F.lit(None).cast("bigint").alias("overdue_today"),
+                                      F.lit(None).cast("bigint").alias("priority_clarify"), "open_loops"))
+            .agg(F.max("overdue_today").alias("overdue_today"), F.max("priority_clarify").alias("priority_clarify"),
+                 F.max("open_loops").alias("open_loops")))
     summary = F.when(F.col("open_loops").isNotNull(), F.concat_ws(
         "-", F.col("overdue_today").cast("string"), F.col("priority_clarify").cast("string"),
         F.col("open_loops").cast("string")))

@@ -349,7 +349,7 @@ def goal_mapping_refresh(spark: SparkSession, folder: str) -> DataFrame:
     w = _w(spark, folder)
     refreshed = progress_ops.goal_mapping_refresh(progress_ops.list_progress(_pool(w)), w.inputs.goal_mapping())
     stored = stored_copy(refreshed, "goal_mapping_refresh")
-    write_csv(stored.coalesce(1), run_dir(spark, "goal_mapping_csv"))
+    write_csv(stored, run_dir(spark, "goal_mapping_csv"))
     return stored.orderBy("folder_name", "list_name", F.col("goals").asc_nulls_last())
 
 
