@@ -35,13 +35,18 @@ class Warehouse:
         self.__dict__.pop(name, None)
         return self
 
+    # Layers with long lineage that several later stages read. Lists, folders
+    # and the stage are one scan or one join away from a stored layer, so
+    # recomputing them after a lost executor is cheaper than writing them.
+    STORED = ("base_tasks", "streaks", "fact")
+
     def _get(self, name, build):
-        """An override, else the built layer; layers that later stages read
-        more than once are stored as tables when ``materialize`` is set."""
+        """An override, else the built layer, stored as a table when it is
+        one of ``STORED`` and ``materialize`` is set."""
         if name in self._overrides:
             return self._overrides[name]
         df = build()
-        return stored_copy(df, name) if self.materialize else df
+        return stored_copy(df, name) if self.materialize and name in self.STORED else df
 
     # --- base -------------------------------------------------------------
     @cached_property
