@@ -307,3 +307,41 @@ def browse_tasks(fact: DataFrame, postings: DataFrame, requests: DataFrame,
                         .join(excluded, ["request_id", "todo_id"], "left_anti")
                         .select("request_id", *out_cols))
     return top_pages(by_words.unionByName(by_position), bounds, order, out_cols)
+
+
+def query_phrases(requests: DataFrame, query_col: str = "query") -> DataFrame:
+    """One row per (request, phrase, index, word) for each double-quoted phrase
+    of the query; ``index`` is the word's 0-based place in the phrase."""
+    quoted = requests.select("request_id", F.posexplode(
+        F.regexp_extract_all(F.col(query_col), F.lit(r'"([^"]*)"'), 1)).alias("phrase", "_text"))
+    return (quoted.select("request_id", "phrase", F.posexplode(tokens(F.col("_text"))).alias("index", "word")))
+
+
+def phrase_search(fact: DataFrame, postings: DataFrame, requests: DataFrame,
+                  settings: Settings = DEFAULT) -> DataFrame:
+    """Open tasks holding every quoted phrase of a request as consecutive words.
+
+    Literal postings keep each word's positions, so a phrase occurs where
+    word ``i`` sits at position ``start + i`` for every ``i``: the postings of
+    the phrase words are joined on the lexeme (salted, common words are hot),
+    their positions exploded and shifted by the word's index, and a start
+    that collects every index of the phrase is a match.
+    """
+    words = query_phrases(requests.filter(F.col("query").isNotNull()))
+    sizes = words.groupBy("request_id", "phrase").agg(F.countDistinct("index").alias("_n"))
+    wanted = words.select("request_id", "phrase", "index", F.col("word").alias("lexeme"), F.lit("B").alias("weight"))
+    literal = postings.filter(F.col("weight") == "B").select("todo_id", "weight", "lexeme", "positions")
+    hits = salted_join(literal, wanted, ["weight", "lexeme"], "inner", "todo_id", settings.salt_buckets)
+    starts = (hits.select("request_id", "phrase", "todo_id", "index", F.explode("positions").alias("_at"))
+                  .withColumn("_start", F.col("_at") - F.col("index")))
+    found = (starts.groupBy("request_id", "phrase", "todo_id", "_start")
+                   .agg(F.countDistinct("index").alias("_hit"))
+                   .join(sizes, ["request_id", "phrase"])
+                   .filter(F.col("_hit") == F.col("_n"))
+                   .select("request_id", "phrase", "todo_id").distinct())
+    per_task = found.groupBy("request_id", "todo_id").agg(F.countDistinct("phrase").alias("_phrases"))
+    needed = sizes.groupBy("request_id").agg(F.count(F.lit(1)).alias("_need"))
+    open_ids = fact.filter(F.col("todo_id").isNotNull() & (F.col("todo_status") == OPEN)).select("todo_id")
+    return (per_task.join(needed, "request_id").filter(F.col("_phrases") == F.col("_need"))
+                    .join(open_ids, "todo_id", "left_semi")
+                    .select("request_id", "todo_id"))

@@ -648,3 +648,9 @@ def browse_tasks(spark: SparkSession, folder: str) -> DataFrame:
     """Each browse request answered with one page of matching tasks."""
     w = _w(spark, folder)
     return search_ops.browse_tasks(w.fact, w.postings, w.inputs.search_requests(), DEFAULT)
+
+
+def phrase_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Open tasks holding every quoted phrase of each search request in order."""
+    w = _w(spark, folder)
+    return search_ops.phrase_search(w.fact, w.postings, w.inputs.search_requests(), DEFAULT)

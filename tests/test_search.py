@@ -104,3 +104,27 @@ def test_batch_search_pages_and_exclusions(spark):
     assert sorted(got[4]) == [(i + 1, t, 0.0) for i, t in enumerate(only_excl)]
     assert sorted(got[5]) == [(i + 1, t, s) for i, (t, s) in enumerate(ordered(_brute_search(["the", "garden"])))]
     assert 6 not in got
+
+
+def test_phrase_search_matches_brute_force(spark):
+    fact = spark.createDataFrame(ROWS, FACT)
+    postings = search.search_postings(fact, SETTINGS)
+    requests = spark.createDataFrame([
+        (1, '"the garden"'), (2, '"garden review"'), (3, '"review garden"'), (4, 'plain words'),
+        (5, '"water the" "gardens"'), (6, '"café plans" "nothing"'),
+    ], "request_id bigint, query string")
+    got = {(r["request_id"], r["todo_id"]) for r in search.phrase_search(fact, postings, requests, SETTINGS).collect()}
+    expected = set()
+    for rid, query in [(1, '"the garden"'), (2, '"garden review"'), (3, '"review garden"'), (4, 'plain words'),
+                       (5, '"water the" "gardens"'), (6, '"café plans" "nothing"')]:
+        phrases = [_tok(p) for p in re.findall(r'"([^"]*)"', query)]
+        if not phrases:
+            continue
+        for r in ROWS:
+            if r[0] is None or r[1] != "0":
+                continue
+            seq = _tok(r[2]) + _tok(r[3]) + _tok(r[5]) + _tok(r[6])
+            if all(any(seq[i:i + len(p)] == p for i in range(len(seq))) for p in phrases):
+                expected.add((rid, r[0]))
+    assert got == expected
+    assert (1, "t1") in got
