@@ -490,3 +490,18 @@ def task_tags(tasks: DataFrame) -> DataFrame:
     parsed = F.from_json(F.col("todo_tags"), "array<string>", {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
     return (tasks.select("todo_id", F.posexplode(parsed).alias("position", "tag"))
                  .select("todo_id", F.col("position").cast("int"), "tag"))
+
+
+def habit_heatmap_grid(view: DataFrame, settings: Settings = DEFAULT, days_back: int = 3) -> DataFrame:
+    """The heat map as a grid: one row per habit (title, attempts, longest
+    streak, warning) and one cell column per day, oldest first.
+
+    The days are passed to ``pivot`` explicitly, so Spark needs no extra pass
+    to find them and the output schema is fixed by the period.
+    """
+    cells = habit_heatmap(view, settings, days_back)
+    days = [settings.today - dt.timedelta(days=n) for n in range(days_back, -1, -1)]
+    grid = (cells.groupBy("title", "attempts", "max_streak", "warning")
+                 .pivot("due_date", days).agg(F.first("cell")))
+    return grid.select("title", "attempts", "max_streak", "warning",
+                       *[F.col(str(d)).alias(f"day_{d:%Y%m%d}") for d in days])

@@ -654,3 +654,7 @@ def phrase_search(spark: SparkSession, folder: str) -> DataFrame:
     """Open tasks holding every quoted phrase of each search request in order."""
     w = _w(spark, folder)
     return search_ops.phrase_search(w.fact, w.postings, w.inputs.search_requests(), DEFAULT)
+
+
+def habit_heatmap_grid(spark: SparkSession, folder: str) -> DataFrame:
+    return R.habit_heatmap_grid(_view(spark, folder), DEFAULT)
