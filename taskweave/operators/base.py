@@ -32,6 +32,29 @@ from closed
 where rn = 1 and id not in (select id from task_extract where id is not null)
 """
 
+# Reference SQL (DuckDB, raw tables as views) for the next folder history
+# after seeing the folder extract at the run time 2024-06-30 23:00.
+SNAPSHOT_FOLDERS_SQL = """
+with cur as (
+    select * exclude (rn) from (
+        select *, row_number() over (
+            partition by id
+            order by case when etag in ('', '[]', 'nan', 'None') then null else etag end desc nulls last) as rn
+        from folder_extract where id is not null)
+    where rn = 1
+),
+opened as (select * from folder_history where valid_to is null)
+select * from folder_history where valid_to is not null
+union all
+select * exclude (valid_to),
+       case when id in (select id from cur) then valid_to else timestamp '2024-06-30 23:00:00' end as valid_to
+from opened
+union all
+select *, timestamp '2024-06-30 23:00:00' as valid_from, cast(null as timestamp) as valid_to
+from cur
+where id not in (select id from opened where id is not null)
+"""
+
 def normalize_nulls(df: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Missing-value tokens become NULL in every (or every named) string column."""
     names = set(columns or df.columns)
