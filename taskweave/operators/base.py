@@ -55,6 +55,30 @@ from cur
 where id not in (select id from opened where id is not null)
 """
 
+# Reference SQL (DuckDB, raw tables as views) for the next list history at the
+# same run time; the newest raw list row has the latest parsed modification time.
+SNAPSHOT_LISTS_SQL = r"""
+with ranked as (
+    select *, row_number() over (
+        partition by id
+        order by case when regexp_full_match(modifiedtime, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}\+0000')
+                      then strptime(substr(modifiedtime, 1, 23), '%Y-%m-%dT%H:%M:%S.%g') end desc nulls last,
+                 case when etag in ('', '[]', 'nan', 'None') then null else etag end desc nulls last) as rn
+    from list_extract where id is not null
+),
+cur as (select * exclude (rn) from ranked where rn = 1),
+opened as (select * from list_history where valid_to is null)
+select * from list_history where valid_to is not null
+union all
+select * exclude (valid_to),
+       case when id in (select id from cur) then valid_to else timestamp '2024-06-30 23:00:00' end as valid_to
+from opened
+union all
+select *, timestamp '2024-06-30 23:00:00' as valid_from, cast(null as timestamp) as valid_to
+from cur
+where id not in (select id from opened where id is not null)
+"""
+
 def normalize_nulls(df: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Missing-value tokens become NULL in every (or every named) string column."""
     names = set(columns or df.columns)
