@@ -296,3 +296,20 @@ def trailing_misses(occurrences: DataFrame, settings: Settings = DEFAULT) -> Dat
     return (titles.join(best, "todo_title", "left")
                   .select("todo_title", F.when(F.col("_best") > 0, F.col("_best")).cast("bigint")
                           .alias("trailing_misses")))
+
+
+def weekly_habit_summary(occurrences: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Per habit series and completion week (Monday start): completions,
+    misses and the highest position reached in a done run that week.
+
+    One pass of the streak rows and one aggregation per (series, week); the
+    aggregation combines map-side, so a hot series costs one partial row per
+    task and week before the shuffle.
+    """
+    rows = streak_rows(occurrences, settings).filter(
+        F.col("todo_status").isin(DONE, MISSED) & (F.year("todo_completedtime") != 1900))
+    week = F.date_trunc("week", F.col("todo_completedtime")).cast("date")
+    return (rows.groupBy("series_id", week.alias("week_start"))
+                .agg(F.count(F.when(F.col("todo_status") == DONE, 1)).alias("done"),
+                     F.count(F.when(F.col("todo_status") == MISSED, 1)).alias("missed"),
+                     F.max("running_streak").cast("bigint").alias("longest_run")))

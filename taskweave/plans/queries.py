@@ -658,3 +658,7 @@ def phrase_search(spark: SparkSession, folder: str) -> DataFrame:
 
 def habit_heatmap_grid(spark: SparkSession, folder: str) -> DataFrame:
     return R.habit_heatmap_grid(_view(spark, folder), DEFAULT)
+
+
+def weekly_habit_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return habit_ops.weekly_habit_summary(_w(spark, folder).occurrences, DEFAULT)

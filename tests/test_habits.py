@@ -112,3 +112,14 @@ def test_number_rows_is_dense(spark):
     df = spark.createDataFrame([(f"k{i:03d}",) for i in range(97, 0, -1)], "k string")
     got = sorted((r["position"], r["k"]) for r in number_rows(df, ["k"], blocks=6).collect())
     assert got == [(i + 1, f"k{i + 1:03d}") for i in range(97)]
+
+
+def test_weekly_summary_adds_up(spark):
+    rows = _occurrences()
+    occ = spark.createDataFrame(rows, SCHEMA)
+    weeks = habits.weekly_habit_summary(occ, Settings(scan_blocks=4)).collect()
+    for sid in ("h0", "h1", "h3"):
+        mine = [r for r in rows if r[4] == sid and r[7] != MISSING]
+        assert sum(w["done"] for w in weeks if w["series_id"] == sid) == sum(r[5] == "2" for r in mine)
+        assert sum(w["missed"] for w in weeks if w["series_id"] == sid) == sum(r[5] == "-1" for r in mine)
+    assert all(w["week_start"].weekday() == 0 for w in weeks)
