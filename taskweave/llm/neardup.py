@@ -33,6 +33,8 @@ DEPTH = 8
 NEIGHBOURS = 4
 #: Standard errors below the threshold at which a signature rules a candidate out.
 MARGIN = 5.0
+#: Bytes of text handled at once; the hashes of its shingles take some ten times as much memory.
+SLICE_BYTES = 10_000_000
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _ODD = np.random.default_rng(11).integers(0, 2 ** 63, (3, HASHES + 3), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -88,7 +90,7 @@ def groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     with nothing. Other columns are left out; an empty table gives no rows.
     """
     def sign(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE_BYTES):
             sets = shingle_sets(batch.column("text"), words)
             sizes, full = sets.lengths, np.flatnonzero(sets.lengths)
             some = sets.take(full) if len(full) < len(sizes) else sets
@@ -192,7 +194,7 @@ def _alike(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
 def _sets(nodes: DataFrame, named: DataFrame, words: int) -> DataFrame:
     """The full shingle set of each node, from the text of its first document."""
     def gather(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE_BYTES):
             sets = shingle_sets(batch.column("text"), words)
             yield pa.record_batch({"node": batch.column("node"), "shingles": pa.array(
                 [sets.row(i).tobytes() for i in range(batch.num_rows)], pa.binary())})
