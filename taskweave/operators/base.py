@@ -79,6 +79,10 @@ from cur
 where id not in (select id from opened where id is not null)
 """
 
+#: Marks task rows that were taken from history because the extract lacks them.
+RECOVERED = "recovered"
+
+
 def normalize_nulls(df: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Missing-value tokens become NULL in every (or every named) string column."""
     names = set(columns or df.columns)
@@ -147,13 +151,17 @@ def derive_dates(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 
 
 def base_tasks(extract: DataFrame, history: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Typed task table: one row per id of the extract plus recovered deletions."""
+    """Typed task table: one row per id of the extract plus recovered deletions.
+
+    ``recovered`` marks the latter: they come from history, not from a version
+    that a change would have to beat.
+    """
     raw_cols = list(schemas.TASK_COLUMNS)
-    current = latest_extract(extract, "task").select(*raw_cols, F.lit(False).alias("_gone"))
-    gone = recover_deleted(extract, history).select(*raw_cols, F.lit(True).alias("_gone"))
+    current = latest_extract(extract, "task").select(*raw_cols, F.lit(False).alias(RECOVERED))
+    gone = recover_deleted(extract, history).select(*raw_cols, F.lit(True).alias(RECOVERED))
     rows = repair_status(normalize_nulls(current.unionByName(gone), tuple(raw_cols)))
-    typed = conform(rows.withColumn("deleted", F.when(F.col("_gone"), F.lit("True"))
-                                    .otherwise(F.col("deleted"))), "task", settings.offset_hours)
+    typed = conform(rows.withColumn("deleted", F.when(F.col(RECOVERED), F.lit("True"))
+                                    .otherwise(F.col("deleted"))), "task", settings.offset_hours, keep=(RECOVERED,))
     return derive_dates(typed, schemas.TASK_DERIVED_DATES)
 
 

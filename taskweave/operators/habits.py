@@ -170,6 +170,8 @@ def habit_rollup(streaks: DataFrame, tasks: DataFrame, occurrences: DataFrame,
     heads = tasks.select(F.col("todo_id").alias("series_id"), F.col("todo_title").alias("_head_title"),
                          F.col("todo_projectid").alias("_head_projectid"))
     rows = streaks.select("todo_id", "series_id").join(own, "todo_id", "left")
+    # Only series heads are copied by the salted join, not every task.
+    heads = heads.join(streaks.select("series_id").distinct(), "series_id", "left_semi")
     joined = salted_join(rows, heads, ["series_id"], "left", "todo_id", settings.salt_buckets)
     return joined.select(
         "todo_id", "series_id",

@@ -480,6 +480,11 @@ def tag_backlog(stage: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     return counts.select("*", F.when((c + n) > 0, score).alias("score"))
 
 
+# A whole text that is one list of quoted or bare items.
+_ITEM = r"""(?:'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|[^\s'",\[\]]++)"""
+TAG_LIST = rf"(?s)^\s*\[\s*(?:{_ITEM}(?:\s*,\s*{_ITEM})*+)?\s*\]\s*$"
+
+
 def task_tags(tasks: DataFrame) -> DataFrame:
     """One row per (task, position, tag) of the list-like tags text.
 
@@ -487,7 +492,8 @@ def task_tags(tasks: DataFrame) -> DataFrame:
     does not parse, or an empty list, gives no rows. Tags keep case and inner
     spaces.
     """
-    parsed = F.from_json(F.col("todo_tags"), "array<string>", {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+    whole = F.when(F.col("todo_tags").rlike(TAG_LIST), F.col("todo_tags"))
+    parsed = F.from_json(whole, "array<string>", {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
     return (tasks.select("todo_id", F.posexplode(parsed).alias("position", "tag"))
                  .select("todo_id", F.col("position").cast("int"), "tag"))
 

@@ -169,6 +169,13 @@ def lookahead_spine(spark, settings: Settings = DEFAULT) -> DataFrame:
         F.explode(F.sequence(F.lit(settings.lookahead_start), F.lit(settings.lookahead_end))).alias("lookahead_date"))
 
 
+def flag_lookahead(tasks: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Flag tasks due in the look-ahead window and give their day."""
+    due = F.to_date("todo_duedate")
+    in_window = due.between(F.lit(settings.lookahead_start), F.lit(settings.lookahead_end))
+    return tasks.withColumns({"lookahead_date": F.when(in_window, due), "lookahead_flag": in_window})
+
+
 def pad_lookahead(stage: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Flag tasks due in the look-ahead window and add one placeholder row for
     every window day on which nothing is due.
@@ -177,12 +184,7 @@ def pad_lookahead(stage: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     broadcast; the tasks are never shuffled by due date (which would put every
     undated task on the 1900 key).
     """
-    due = F.to_date("todo_duedate")
-    in_window = due.between(F.lit(settings.lookahead_start), F.lit(settings.lookahead_end))
-    tasks = stage.withColumns({
-        "lookahead_date": F.when(in_window, due),
-        "lookahead_flag": in_window,
-    })
+    tasks = flag_lookahead(stage, settings)
     due_days = tasks.filter(F.col("lookahead_flag")).groupBy("lookahead_date").agg(F.lit(1).alias("_x"))
     spine = lookahead_spine(stage.sparkSession, settings)
     empty = F.broadcast(spine).join(due_days.select("lookahead_date"), "lookahead_date", "left_anti")

@@ -48,7 +48,7 @@ def build_warehouse(spark: SparkSession, folder: str, settings: Settings = DEFAU
         publish("dimensions", name, dim)
     w.override("fact", publish("fact", "fact_todos", w.fact.select(*star.FACT_COLUMNS, *[
         c for c in w.fact.columns if c not in star.FACT_COLUMNS])))
-    w.override("postings", publish("search", "search_postings", w.postings))
+    w.override("postings", publish("search", "search_postings", w.ordered_postings))
     publish("wide", "wide_task_table", w.wide)
     pool = progress.progress_pool(w.stage, settings)
     list_pct = publish("progress", "list_progress", progress.list_progress(pool))

@@ -42,11 +42,13 @@ def base_tasks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def base_lists(spark: SparkSession, folder: str) -> DataFrame:
-    return _w(spark, folder).base_lists.select(*[schemas.typed_name("list", c) for c in schemas.LIST_COLUMNS])
+    lists = _w(spark, folder).base_lists.select(*[schemas.typed_name("list", c) for c in schemas.LIST_COLUMNS])
+    return stored_copy(lists, "base_lists")
 
 
 def base_folders(spark: SparkSession, folder: str) -> DataFrame:
-    return _w(spark, folder).base_folders.select(*[schemas.typed_name("folder", c) for c in schemas.FOLDER_COLUMNS])
+    folders = _w(spark, folder).base_folders.select(*[schemas.typed_name("folder", c) for c in schemas.FOLDER_COLUMNS])
+    return stored_copy(folders, "base_folders")
 
 
 def deleted_tasks(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,8 +58,10 @@ def deleted_tasks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _snapshot(spark: SparkSession, folder: str, entity: str) -> DataFrame:
+    """The next snapshot, published as a new version of its table once it is written."""
     w = _w(spark, folder)
-    return base_ops.snapshot(w.inputs.history(entity), w.inputs.extract(entity), entity, DEFAULT.run_ts)
+    taken = base_ops.snapshot(w.inputs.history(entity), w.inputs.extract(entity), entity, DEFAULT.run_ts)
+    return stored_copy(taken, f"{entity}_snapshot")
 
 
 def snapshot_tasks(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +106,7 @@ def stage_tasks(spark: SparkSession, folder: str) -> DataFrame:
     default-filled task columns."""
     stage = _w(spark, folder).stage
     rest = [c for c in stage.columns if c.startswith("todo_") and c not in STAGE_COLUMNS]
-    return stage.select(*STAGE_COLUMNS, *rest)
+    return stored_copy(stage.select(*STAGE_COLUMNS, *rest), "stage_tasks")
 
 
 def dim_statuses(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,7 +126,11 @@ def dim_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_todos(spark: SparkSession, folder: str) -> DataFrame:
-    return _w(spark, folder).fact.select(*star.FACT_COLUMNS)
+    """The task fact, written as a table; the search postings are built after it."""
+    w = _w(spark, folder)
+    w.override("fact", stored_copy(w.fact, "fact_todos"))
+    stored_copy(w.ordered_postings, "search_postings")
+    return w.fact.select(*star.FACT_COLUMNS)
 
 
 def wide_task_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,7 +138,7 @@ def wide_task_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def activity_dates(spark: SparkSession, folder: str) -> DataFrame:
-    return R.activity_dates(_w(spark, folder).tasks_view).drop("status_label")
+    return R.activity_dates(_tasks(spark, folder)).drop("status_label")
 
 
 # --- habits -----------------------------------------------------------------------------
@@ -178,36 +186,47 @@ def trailing_misses(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- per-task classes and reports ---------------------------------------------------
 
+def _tasks(spark: SparkSession, folder: str) -> DataFrame:
+    """Tasks for reports that read no habit column; nothing is written for them."""
+    return Warehouse(spark, folder, DEFAULT, materialize=False).plain_view
+
+
+def _repeating(spark: SparkSession, folder: str) -> DataFrame:
+    """The same tasks with the recurring flag."""
+    return Warehouse(spark, folder, DEFAULT, materialize=False).repeat_view
+
+
 def _view(spark: SparkSession, folder: str) -> DataFrame:
+    """Tasks with their habit statistics."""
     return _w(spark, folder).tasks_view
 
 
 def tag_classes(spark: SparkSession, folder: str) -> DataFrame:
-    return R.tag_classes(_view(spark, folder), DEFAULT)
+    return R.tag_classes(_repeating(spark, folder), DEFAULT)
 
 
 def planning_classes(spark: SparkSession, folder: str) -> DataFrame:
-    return R.planning_classes(_view(spark, folder))
+    return R.planning_classes(_tasks(spark, folder))
 
 
 def overdue_tasks(spark: SparkSession, folder: str) -> DataFrame:
-    return R.overdue_tasks(_view(spark, folder), DEFAULT)
+    return R.overdue_tasks(_tasks(spark, folder), DEFAULT)
 
 
 def time_sensitive_tasks(spark: SparkSession, folder: str) -> DataFrame:
-    return R.time_sensitive_tasks(_view(spark, folder))
+    return R.time_sensitive_tasks(_tasks(spark, folder))
 
 
 def repeat_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return R.repeat_labels(_view(spark, folder))
+    return R.repeat_labels(_repeating(spark, folder))
 
 
 def metric_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return R.metric_summary(_view(spark, folder), DEFAULT)
+    return R.metric_summary(_repeating(spark, folder), DEFAULT)
 
 
 def basic_measures(spark: SparkSession, folder: str) -> DataFrame:
-    return R.basic_measures(_view(spark, folder), DEFAULT)
+    return R.basic_measures(_tasks(spark, folder), DEFAULT)
 
 
 def streak_averages(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,35 +234,35 @@ def streak_averages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recently_modified(spark: SparkSession, folder: str) -> DataFrame:
-    return R.recently_modified(_view(spark, folder), DEFAULT)
+    return R.recently_modified(_tasks(spark, folder), DEFAULT)
 
 
 def timed_agenda(spark: SparkSession, folder: str) -> DataFrame:
-    return R.timed_agenda(_view(spark, folder), DEFAULT)
+    return R.timed_agenda(_repeating(spark, folder), DEFAULT)
 
 
 def scheduled_tasks(spark: SparkSession, folder: str) -> DataFrame:
-    return R.scheduled_tasks(_view(spark, folder), DEFAULT)
+    return R.scheduled_tasks(_tasks(spark, folder), DEFAULT)
 
 
 def daily_created(spark: SparkSession, folder: str) -> DataFrame:
-    return R.daily_created(_view(spark, folder))
+    return R.daily_created(_tasks(spark, folder))
 
 
 def daily_completed(spark: SparkSession, folder: str) -> DataFrame:
-    return R.daily_completed(_view(spark, folder))
+    return R.daily_completed(_tasks(spark, folder))
 
 
 def daily_modified(spark: SparkSession, folder: str) -> DataFrame:
-    return R.daily_modified(_view(spark, folder))
+    return R.daily_modified(_tasks(spark, folder))
 
 
 def daily_created_distinct_lists_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return R.daily_created_distinct_lists_approx(_view(spark, folder))
+    return R.daily_created_distinct_lists_approx(_tasks(spark, folder))
 
 
 def relative_period_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return R.relative_period_counts(_view(spark, folder), DEFAULT)
+    return R.relative_period_counts(_tasks(spark, folder), DEFAULT)
 
 
 def segment_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,32 +270,32 @@ def segment_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def workflow_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    return R.workflow_funnel(_view(spark, folder), DEFAULT)
+    return R.workflow_funnel(_repeating(spark, folder), DEFAULT)
 
 
 def inbox_by_list(spark: SparkSession, folder: str) -> DataFrame:
-    return R.inbox_by_list(_view(spark, folder), DEFAULT)
+    return R.inbox_by_list(_repeating(spark, folder), DEFAULT)
 
 
 def attention_summary(spark: SparkSession, folder: str) -> DataFrame:
-    w = _w(spark, folder)
-    return R.attention_summary(w.tasks_view, w.base_tasks, DEFAULT)
+    w = Warehouse(spark, folder, DEFAULT, materialize=False)
+    return R.attention_summary(w.repeat_view, w.base_tasks, DEFAULT)
 
 
 def due_today_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    return R.due_today_breakdown(_view(spark, folder), DEFAULT)
+    return R.due_today_breakdown(_repeating(spark, folder), DEFAULT)
 
 
 def lists_due_today(spark: SparkSession, folder: str) -> DataFrame:
-    return R.lists_due_today(_view(spark, folder), DEFAULT)
+    return R.lists_due_today(_repeating(spark, folder), DEFAULT)
 
 
 def lists_due_today_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return R.lists_due_today_approx(_view(spark, folder), DEFAULT)
+    return R.lists_due_today_approx(_repeating(spark, folder), DEFAULT)
 
 
 def upcoming_workload(spark: SparkSession, folder: str) -> DataFrame:
-    return R.upcoming_workload(_view(spark, folder), DEFAULT)
+    return R.upcoming_workload(_repeating(spark, folder), DEFAULT)
 
 
 def habit_heatmap(spark: SparkSession, folder: str) -> DataFrame:
@@ -284,15 +303,15 @@ def habit_heatmap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_throughput(spark: SparkSession, folder: str) -> DataFrame:
-    return R.daily_throughput(_view(spark, folder), DEFAULT)
+    return R.daily_throughput(_tasks(spark, folder), DEFAULT)
 
 
 def weekly_throughput(spark: SparkSession, folder: str) -> DataFrame:
-    return R.weekly_throughput(_view(spark, folder), DEFAULT)
+    return R.weekly_throughput(_tasks(spark, folder), DEFAULT)
 
 
 def accomplishments(spark: SparkSession, folder: str) -> DataFrame:
-    return R.accomplishments(_view(spark, folder), DEFAULT)
+    return R.accomplishments(_repeating(spark, folder), DEFAULT)
 
 
 def tag_backlog(spark: SparkSession, folder: str) -> DataFrame:
@@ -362,7 +381,7 @@ def _unique_key_reports(w: Warehouse) -> list[DataFrame]:
         A.audit_unique(w.base_folders, ["folder_id"], "base_folders"),
         A.audit_unique(w.dim_statuses, ["todo_status"], "dim_statuses"),
         A.audit_unique(w.dim_dates, ["date_id"], "dim_dates"),
-        A.audit_unique(w.fact.filter(F.col("todo_id").isNotNull()), ["todo_id", "lookahead_date"], "fact_todos"),
+        A.audit_unique(w.padded.filter(F.col("todo_id").isNotNull()), ["todo_id", "lookahead_date"], "fact_todos"),
     ]
 
 
@@ -377,7 +396,7 @@ def audit_not_null(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _reference_reports(w: Warehouse) -> list[DataFrame]:
-    tasks = w.fact.filter(F.col("todo_id").isNotNull())
+    tasks = w.padded.filter(F.col("todo_id").isNotNull())
     return [
         A.audit_references(tasks, w.dim_lists, "list_key", "list_key", "list"),
         A.audit_references(tasks, w.dim_folders, "folder_key", "folder_key", "folder"),
@@ -431,11 +450,11 @@ def audit_constant(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_padded_key(spark: SparkSession, folder: str) -> DataFrame:
-    return A.audit_padded_key(_w(spark, folder).fact, "todo_id", DEFAULT.lookahead_days)
+    return A.audit_padded_key(_w(spark, folder).padded, "todo_id", DEFAULT.lookahead_days)
 
 
 def audit_null_outside_window(spark: SparkSession, folder: str) -> DataFrame:
-    return A.audit_null_outside_window(_w(spark, folder).fact)
+    return A.audit_null_outside_window(_w(spark, folder).padded)
 
 
 DERIVED_DATE_COLUMNS = [f"todo_{c}_derived_date" for c in schemas.TASK_DERIVED_DATES]
@@ -501,7 +520,7 @@ SEARCH_TERM = "garden review"
 
 
 def search_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
-    return search_ops.search_vocabulary(_w(spark, folder).fact, DEFAULT)
+    return search_ops.search_vocabulary(_w(spark, folder).stage, DEFAULT)
 
 
 def search_postings(spark: SparkSession, folder: str) -> DataFrame:
@@ -511,12 +530,12 @@ def search_postings(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_tasks(spark: SparkSession, folder: str, term: str = SEARCH_TERM) -> DataFrame:
     w = _w(spark, folder)
-    return search_ops.search_tasks(w.fact, w.postings, term, DEFAULT)
+    return search_ops.search_tasks(w.stage, w.postings, term, DEFAULT)
 
 
 def batch_search(spark: SparkSession, folder: str) -> DataFrame:
     w = _w(spark, folder)
-    return search_ops.batch_search(w.fact, w.postings, w.inputs.search_requests(), DEFAULT)
+    return search_ops.batch_search(w.stage, w.postings, w.inputs.search_requests(), DEFAULT)
 
 
 # --- incremental and streaming refresh -----------------------------------------------
@@ -533,7 +552,7 @@ def changed_tasks(spark: SparkSession, folder: str) -> DataFrame:
 def _base_table(spark: SparkSession, w: Warehouse) -> VersionedTable:
     """A versioned base task table whose first version is a full build."""
     table = VersionedTable(spark, run_dir(spark, "base_tasks_table"))
-    table.write(w.base_tasks.select(*BASE_TASK_COLUMNS), version=refresh_plan.BASE_VERSION)
+    table.write(w.base_tasks.select(*BASE_TASK_COLUMNS, base_ops.RECOVERED), version=refresh_plan.BASE_VERSION)
     return table
 
 
@@ -541,25 +560,23 @@ def incremental_task_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Base task table after applying the change feed as one incremental refresh."""
     w = Warehouse(spark, folder, DEFAULT, materialize=False)
     table = _base_table(spark, w)
-    ids = refresh_plan.extract_ids_of(w.inputs.extract("task"))
-    return refresh_plan.refresh_base(table, w.inputs.task_changes(), ids, DEFAULT)
+    return refresh_plan.refresh_base(table, w.inputs.task_changes(), DEFAULT).select(*BASE_TASK_COLUMNS)
 
 
 def stream_task_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Base task table after draining the change feed as a stream."""
     w = Warehouse(spark, folder, DEFAULT, materialize=False)
     table = _base_table(spark, w)
-    ids = refresh_plan.extract_ids_of(w.inputs.extract("task"))
-    refresh_plan.stream_refresh_base(spark, w.inputs.path("task_changes"), table, ids,
+    refresh_plan.stream_refresh_base(spark, w.inputs.path("task_changes"), table,
                                      run_dir(spark, "stream_task_refresh_checkpoint"), DEFAULT)
-    return table.read()
+    return table.read().select(*BASE_TASK_COLUMNS)
 
 
 def stream_batch_search(spark: SparkSession, folder: str) -> DataFrame:
     """Search requests answered as a stream against the stored postings."""
     w = _w(spark, folder)
     answers = VersionedTable(spark, run_dir(spark, "search_answers"))
-    return refresh_plan.stream_batch_search(spark, w.inputs.path("search_requests"), w.fact, w.postings, answers,
+    return refresh_plan.stream_batch_search(spark, w.inputs.path("search_requests"), w.stage, w.postings, answers,
                                             run_dir(spark, "stream_batch_search_checkpoint"), DEFAULT)
 
 
@@ -580,12 +597,11 @@ def incremental_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
     fact_table.write(w.fact)
     old_base = w.base_tasks
     table = VersionedTable(spark, run_dir(spark, "base_tasks_table"))
-    table.write(old_base.select(*BASE_TASK_COLUMNS), version=refresh_plan.BASE_VERSION)
-    ids = refresh_plan.extract_ids_of(w.inputs.extract("task"))
+    table.write(old_base.select(*BASE_TASK_COLUMNS, base_ops.RECOVERED), version=refresh_plan.BASE_VERSION)
     typed = refresh_ops.typed_changes(w.inputs.task_changes(), DEFAULT)
-    selected = refresh_ops.select_changes(typed, table.read(), ids, DEFAULT)
+    selected = refresh_ops.select_changes(typed, table.read(), DEFAULT)
     touched = stored_copy(selected.select("todo_id").distinct(), "touched_ids")
-    new_base = refresh_plan.refresh_base(table, w.inputs.task_changes(), ids, DEFAULT)
+    new_base = refresh_plan.refresh_base(table, w.inputs.task_changes(), DEFAULT)
     old_fact = fact_table.read()
     refreshed = incremental_ops.refresh_fact(old_fact, new_base, old_base, touched, w.base_lists, w.base_folders,
                                              DEFAULT)
@@ -601,7 +617,6 @@ def stream_habit_streaks(spark: SparkSession, folder: str) -> DataFrame:
     streak_table = VersionedTable(spark, run_dir(spark, "habit_streaks_table"))
     streak_table.write(w.streaks, version=refresh_plan.BASE_VERSION)
     table = _base_table(spark, w)
-    ids = refresh_plan.extract_ids_of(w.inputs.extract("task"))
 
     def on_batch(previous, updated, touched, batch_id):
         version = refresh_plan.batch_version(batch_id)
@@ -612,7 +627,7 @@ def stream_habit_streaks(spark: SparkSession, folder: str) -> DataFrame:
         streak_table.write(incremental_ops.refresh_streaks(streak_table.read(), new_clean, series, DEFAULT),
                            version=version)
 
-    refresh_plan.stream_refresh_base(spark, w.inputs.path("task_changes"), table, ids,
+    refresh_plan.stream_refresh_base(spark, w.inputs.path("task_changes"), table,
                                      run_dir(spark, "stream_habit_streaks_checkpoint"), DEFAULT, on_batch=on_batch)
     return streak_table.read().select("todo_id", "series_id", "done_streak", "missed_streak", "max_streak",
                                       "attempts", "warning", "habit_active")
@@ -623,10 +638,9 @@ def stream_daily_completed(spark: SparkSession, folder: str) -> DataFrame:
     stream: each touched task leaves its old day's count and joins its new one."""
     w = _w(spark, folder)
     counts_table = VersionedTable(spark, run_dir(spark, "daily_completed_table"))
-    counts_table.write(incremental_ops.completion_counts(w.fact.filter(F.col("todo_id").isNotNull())),
+    counts_table.write(incremental_ops.completion_counts(w.stage),
                        version=refresh_plan.BASE_VERSION)
     table = _base_table(spark, w)
-    ids = refresh_plan.extract_ids_of(w.inputs.extract("task"))
 
     def on_batch(previous, updated, touched, batch_id):
         version = refresh_plan.batch_version(batch_id)
@@ -637,7 +651,7 @@ def stream_daily_completed(spark: SparkSession, folder: str) -> DataFrame:
         counts_table.write(incremental_ops.refresh_completion_counts(counts_table.read(), old_rows, new_rows),
                            version=version)
 
-    refresh_plan.stream_refresh_base(spark, w.inputs.path("task_changes"), table, ids,
+    refresh_plan.stream_refresh_base(spark, w.inputs.path("task_changes"), table,
                                      run_dir(spark, "stream_daily_completed_checkpoint"), DEFAULT,
                                      on_batch=on_batch)
     return counts_table.read().select("folder_name", "list_name", "completed_date",
@@ -647,13 +661,13 @@ def stream_daily_completed(spark: SparkSession, folder: str) -> DataFrame:
 def browse_tasks(spark: SparkSession, folder: str) -> DataFrame:
     """Each browse request answered with one page of matching tasks."""
     w = _w(spark, folder)
-    return search_ops.browse_tasks(w.fact, w.postings, w.inputs.search_requests(), DEFAULT)
+    return search_ops.browse_tasks(w.stage, w.postings, w.inputs.search_requests(), DEFAULT)
 
 
 def phrase_search(spark: SparkSession, folder: str) -> DataFrame:
     """Open tasks holding every quoted phrase of each search request in order."""
     w = _w(spark, folder)
-    return search_ops.phrase_search(w.fact, w.postings, w.inputs.search_requests(), DEFAULT)
+    return search_ops.phrase_search(w.stage, w.postings, w.inputs.search_requests(), DEFAULT)
 
 
 def habit_heatmap_grid(spark: SparkSession, folder: str) -> DataFrame:

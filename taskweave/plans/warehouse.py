@@ -1,10 +1,10 @@
 """The warehouse of one data set, as lazily built DataFrames.
 
 ``Warehouse`` composes the layers (raw extracts → base → stage → habits →
-dimensions → fact → reporting view) as one logical plan per request. Nothing
-is computed until an action runs; Catalyst prunes the columns and layers a
-query does not use. ``materialize`` writes chosen layers as published table
-versions and reads them back, which cuts lineage for long builds.
+dimensions → fact → reporting views) as one logical plan per request. With
+``materialize`` the base tasks are written as a table once and read back by the
+layers above, which read them several times; without it nothing is written and
+Catalyst prunes the columns that a report does not use.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from taskweave.config import DEFAULT, Settings
 from taskweave.operators import base, habits, search, star
+from taskweave.operators.skew import salted_join
 from taskweave.sources.extracts import Inputs
 from taskweave.sources.tables import stored_copy
 
@@ -35,10 +36,8 @@ class Warehouse:
         self.__dict__.pop(name, None)
         return self
 
-    # Layers with long lineage that several later stages read. Lists, folders
-    # and the stage are one scan or one join away from a stored layer, so
-    # recomputing them after a lost executor is cheaper than writing them.
-    STORED = ("base_tasks", "streaks", "fact")
+    # The layer that several others read, each more than once.
+    STORED = ("base_tasks",)
 
     def _get(self, name, build):
         """An override, else the built layer, stored as a table when it is
@@ -109,27 +108,49 @@ class Warehouse:
     def fact(self) -> DataFrame:
         return self._get("fact", lambda: star.task_fact(self.stage, self.occurrences, self.streaks, self.settings))
 
+    @cached_property
+    def padded(self) -> DataFrame:
+        """Fact rows without habit statistics: staged tasks and look-ahead placeholders."""
+        return star.pad_lookahead(self.stage, self.settings)
+
+    @cached_property
+    def ordered_postings(self) -> DataFrame:
+        """Search postings range-partitioned and sorted by lexeme and task, so a
+        lookup of a few lexemes reads only the row groups whose statistics cover
+        them, and a common lexeme spreads over many partitions."""
+        built = search.search_postings(self.stage, self.settings)
+        return (built.repartitionByRange("lexeme", "todo_id")
+                     .sortWithinPartitions("lexeme", "todo_id", "weight"))
+
     @cached_property
     def postings(self) -> DataFrame:
-        """Search postings, stored range-partitioned and sorted by lexeme so a
-        lookup of a few lexemes reads only the row groups whose statistics
-        cover them."""
+        """Search postings as a stored table."""
         if "postings" in self._overrides:
             return self._overrides["postings"]
-        built = search.search_postings(self.fact, self.settings)
-        ordered = built.repartitionByRange(F.col("lexeme"))
-        return stored_copy(ordered, "search_postings", sort_within=["lexeme", "todo_id", "weight"])
+        return stored_copy(self.ordered_postings, "search_postings")
 
-    @cached_property
-    def tasks_view(self) -> DataFrame:
-        """Fact task rows (no placeholders) with the list and status attributes
-        reports filter on: ``list_isactive`` and ``status_label``."""
-        rows = self.fact.filter(F.col("todo_id").isNotNull())
+    def _described(self, rows: DataFrame) -> DataFrame:
+        """Task rows with the list and status attributes reports filter on:
+        ``list_isactive`` and ``status_label``."""
         lists = self.dim_lists.select(F.col("list_key"), "list_isactive", "list_closed")
-        from taskweave.operators.skew import salted_join
         viewed = salted_join(rows, lists, ["list_key"], "left", "todo_id", self.settings.salt_buckets)
         return viewed.withColumn("status_label", star.status_label(F.col("todo_status")))
 
+    @cached_property
+    def plain_view(self) -> DataFrame:
+        """Staged tasks for reports, without any habit column."""
+        return self._described(star.flag_lookahead(self.stage, self.settings))
+
+    @cached_property
+    def repeat_view(self) -> DataFrame:
+        """Staged tasks for reports, with the recurring flag."""
+        return self.plain_view.join(self.occurrences.select("todo_id", "is_repeat"), "todo_id", "left")
+
+    @cached_property
+    def tasks_view(self) -> DataFrame:
+        """Fact task rows (no placeholders) for reports, with habit statistics."""
+        return self._described(self.fact.filter(F.col("todo_id").isNotNull()))
+
     @cached_property
     def wide(self) -> DataFrame:
         return star.wide_table(self.fact, self.dim_lists, self.dim_folders, self.dim_statuses, self.settings)

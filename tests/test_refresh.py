@@ -31,10 +31,9 @@ def test_applying_changes_twice_changes_nothing(spark, small):
     from taskweave.config import DEFAULT
     w = Warehouse(spark, small, DEFAULT, materialize=False)
     table = q._base_table(spark, w)
-    ids = plan.extract_ids_of(w.inputs.extract("task"))
-    once = plan.refresh_base(table, w.inputs.task_changes(), ids, DEFAULT).cache()
+    once = plan.refresh_base(table, w.inputs.task_changes(), DEFAULT).cache()
     once.count()
-    twice = plan.refresh_base(table, w.inputs.task_changes(), ids, DEFAULT)
+    twice = plan.refresh_base(table, w.inputs.task_changes(), DEFAULT)
     assert twice.exceptAll(once).count() == 0 and once.exceptAll(twice).count() == 0
 
 
