@@ -49,7 +49,7 @@ BELIEF = 100.0
 COMMON = INLINE | frozenset(("#page html body div section p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tr td th "
                              "figure figcaption blockquote pre center").split())
 #: Most that such a sign, and any other, can say (log odds), and the least log potential of a pair.
-LEANING, SAYING, LEAST_PAIR = 0.5, 6.0, -2.5
+LEANING, SAYING, LEAST_PAIR = 0.25, 6.0, -2.5
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>?"
                     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
