@@ -33,8 +33,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that are not toxic, by a model of the labelled ones."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return toxicity.score(docs, model).where(F.col("toxic_score") < TOXIC).select(*docs.columns)
 
 

@@ -76,8 +76,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, by a model of the labelled ones that are not held out."""
     docs = _table(spark, folder, "documents").withColumn("held_out", _held_out(TOXICITY_FOLDS, TOXICITY_HELD_OUT))
-    labels = _table(spark, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = toxicity.train(docs.where("not held_out").join(labels, "doc_id").select("doc_id", "text", "toxic"))
+    model = toxicity.train(docs.where("not held_out"), _table(spark, folder, "labels"))
     found = toxicity.score(docs.select("doc_id", "held_out", "text"), model)
     return found.select("doc_id", "held_out", F.col("toxic_score").alias("score"),
                         (F.col("toxic_score") >= 0.3).cast("int").alias("predicted"))

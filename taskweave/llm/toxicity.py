@@ -20,12 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taskweave.llm.storage import widened
+from taskweave.llm.storage import store, widened
 from taskweave.llm.units import Ragged, cut, distinct, slices, starts
 
 #: Labelled documents of either class that the field is fitted on, and the longest of them in
 #: characters. Longer ones are not learnt from; every document is scored whole.
-SAMPLE, LONGEST = 3000, 20_000
+SAMPLE, LONGEST = 1500, 20_000
 #: Buckets of hashed word features.
 BUCKETS = 1 << 18
 #: Evidence (likelihood-ratio statistic) from which a feature marks toxic words.
@@ -194,21 +194,25 @@ def _information(n: np.ndarray, rate: np.ndarray, expected: float) -> np.ndarray
     return np.where(n > 0, n * np.log(np.maximum(rate, 1e-12) / expected), 0)
 
 
-def train(labelled: DataFrame) -> Model:
-    """Fit the field on ``labelled`` (doc_id, text, toxic): ``SAMPLE`` documents of each class at most.
+def train(docs: DataFrame, labels: DataFrame) -> Model:
+    """Fit the field on ``docs`` (doc_id, text) by ``labels`` (doc_id, toxic).
 
-    The documents are picked by a hash of their id. Rows without a text or label
-    are left out. With one class only, every document scores as that class.
+    ``SAMPLE`` documents of each class at most, picked by a hash of their id, are
+    learnt from. Rows without an id, text or label are left out; an id that repeats
+    counts once, as toxic if any of its labels says so. With one class only, every
+    document scores as that class.
     """
-    toxic = (F.col("toxic") > 0).cast("int")
-    known = (labelled.where(f"text is not null and toxic is not null and length(text) <= {LONGEST}")
-             .select("doc_id", "text", toxic.alias("toxic")))
+    marks = labels.where("toxic is not null").groupBy("doc_id").agg((F.max("toxic") > 0).cast("int").alias("toxic"))
+    short = docs.where(f"text is not null and length(text) <= {LONGEST}").select("doc_id", "text")
+    known = store(short.select("doc_id").distinct().join(marks, "doc_id"), "toxicity_labels")
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     if len(counts) < 2:
         return Model(np.zeros(BUCKETS), np.zeros((2, 2)), 0.0, 8.0 if 1 in counts else -8.0)
     picked = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-              .select("text", "toxic").toArrow() for label in (0, 1)]
-    sample = pa.concat_tables(picked)
+              for label in (0, 1)]
+    # At most SAMPLE ids of each class.
+    texts = short.join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
+    sample = texts.groupBy("doc_id").agg(F.min("text").alias("text"), F.first("toxic").alias("toxic")).orderBy("doc_id").toArrow()
     toxic = sample["toxic"].to_numpy()
     words = words_of(pa.concat_arrays(sample["text"].chunks))
     feature = features(words.names)

@@ -62,14 +62,14 @@ def test_toxic_documents_and_offsets(spark):
             text[at:at + 1 + i // 5 % 2] = [INSULT] * (1 + i // 5 % 2)  # once, or twice in a row
         rows.append((i, " ".join(text), int(i % 5 == 0)))
     labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.train(labelled.where("doc_id < 200"))
+    model = toxicity.train(labelled.where("doc_id < 200"), labelled)
     scored = toxicity.score(labelled.where("doc_id >= 200"), model).collect()
     assert all((r["toxic_score"] >= 0.3) == bool(r["toxic"]) for r in scored)
     odd = spark.createDataFrame([(0, f"So,\nyou {INSULT.upper()}!  {INSULT}"), (1, None), (2, ""), (3, "12")], "doc_id long, text string")
     rows = toxicity.score(odd, model).orderBy("doc_id").collect()
     assert [tuple(s) for s in rows[0]["toxic_spans"]] == [(8, 15), (18, 25)]
     assert all(r["toxic_score"] < 0.3 and r["toxic_spans"] == [] for r in rows[1:])
-    one_class = toxicity.train(labelled.where("toxic = 0"))
+    one_class = toxicity.train(labelled, labelled.where("toxic = 0"))
     assert toxicity.score(odd, one_class).where("toxic_score > 0.3").count() == 0
 
 
