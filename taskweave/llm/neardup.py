@@ -1,14 +1,16 @@
-"""Near-duplicate documents through an LSH forest.
+"""Near-duplicate documents through an LSH forest and an exact join where it is crowded.
 
 Every distinct set of word shingles gets a signature of minimum hashes. The
-forest keeps several sorted orders of the signatures, each starting from other
-hashes. In each order a region is what shares the first hashes, and two kinds of
-candidates come from it: neighbours in the order, which share the longest
-prefix, and the region's hub. The hub is found by going down from the region to
-the deepest prefix most of its signatures share, so its depth adapts to how
-crowded the region is, and every member meets it however large a group of
-copies is. Candidates are confirmed on the full sets, and linked sets form
-groups.
+forest keeps several orders of the hashes. In each order a region is what shares
+the first hashes, and all members of a small region are compared. A crowded region
+is split by further hashes, as deep as its number of members asks for; on the way
+down every member meets the hub of its region, which lies where most signatures
+agree, so a large group of copies is linked without comparing all of them.
+
+Splitting parts some pairs, such as two copies among many documents that share a
+long template. Members of crowded regions are therefore also joined exactly, on
+the rarest shingles of each set. Candidates are confirmed on the full sets, and
+linked sets form groups.
 """
 
 from __future__ import annotations
@@ -18,19 +20,19 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import re
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taskweave.llm.components import components
 from taskweave.llm.storage import store
 from taskweave.llm.units import Ragged, cut, distinct, slices, starts
 
-#: Minimum hashes of a signature, sorted orders, and hashes that a region shares.
-HASHES, ORDERS, REGION = 64, 16, 4
-#: Hashes by which an order sorts.
-DEPTH = 8
-#: Following neighbours in each order that become candidates.
-NEIGHBOURS = 4
+#: Minimum hashes of a signature, and orders of them.
+HASHES, ORDERS = 64, 16
+#: Hashes that a region shares, at first and after each split.
+DEPTHS = (4, 6, 8, 12)
+#: Members up to which all of a region are compared.
+LEAF = 16
 #: Standard errors below the threshold at which a signature rules a candidate out.
 MARGIN = 5.0
 #: Bytes of text handled at once; the hashes of its shingles take some ten times as much memory.
@@ -120,55 +122,88 @@ def groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
 
 
 def _links(nodes: DataFrame, named: DataFrame, words: int, percent: int) -> DataFrame:
-    """Confirmed links that connect every group: first those with hubs, then what they left apart."""
-    hubs, neighbours = _candidates(nodes)
-    hubs = _alike(hubs, nodes, percent)
-    neighbours = _alike(neighbours, nodes, percent)
-    pairs = store(hubs.withColumn("hub", F.lit(True)).unionByName(neighbours.withColumn("hub", F.lit(False))),
-                  "neardup_candidates")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    """Confirmed links that connect every group: first those of the forest, then what they left apart."""
+    pairs, crowded = _candidates(nodes)
+    pairs = store(_alike(pairs, nodes, percent), "neardup_candidates")
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).unionByName(crowded).distinct()
     sets = store(_sets(nodes.join(involved, "node", "left_semi"), named, words), "neardup_sets")
-    first = store(_confirmed(pairs.where("hub"), sets, percent), "neardup_links")
-    roots = components(first)
-    apart = (pairs.where("not hub")
-             .join(roots.select(F.col("node").alias("a"), F.col("root").alias("root_a")), "a", "left")
-             .join(roots.select(F.col("node").alias("b"), F.col("root").alias("root_b")), "b", "left")
-             .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
+    first = store(_confirmed(pairs, sets, percent), "neardup_links")
+    apart = _sharing_rare(sets.join(crowded, "node", "left_semi"), components(first), percent)
     return first.unionByName(_confirmed(apart, sets, percent))
 
 
 def _candidates(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs (a, b) of nodes with their region's hub, and with neighbours in each order."""
-    wide, step = F.concat("signature", F.substring("signature", 1, 4 * DEPTH)), 4 * (HASHES // ORDERS)
+    """Pairs (a, b) of nodes from small regions and with hubs, and the nodes of crowded regions."""
+    wide, step = F.concat("signature", "signature"), 4 * (HASHES // ORDERS)
+
+    def prefix(order, depth):
+        return wide.substr(order * step + 1, F.lit(4 * depth))
+
     orders = F.transform(F.sequence(F.lit(0), F.lit(ORDERS - 1)), lambda t: F.struct(
-        t.alias("order"), wide.substr(t * step + 1, F.lit(4 * DEPTH)).alias("prefix")))
-    forest = (nodes.select("node", "doc_id", F.explode(orders).alias("o")).select("node", "doc_id", "o.*")
-              .withColumn("region", F.substring("prefix", 1, 4 * REGION)))
-    leaves = forest.groupBy("order", "region", "prefix").agg(
-        F.count("*").alias("size"), F.min(F.struct("doc_id", "node")).alias("first"))
-    regions = leaves.groupBy("order", "region").agg(
-        F.sum("size").alias("members"),
-        F.min(F.struct((-F.col("size")).alias("s"), F.col("first.doc_id").alias("d"), F.col("first.node").alias("hub"))).alias("top"))
-    regions = regions.where("members > 1").select("order", "region", F.col("top.hub").alias("hub"))
-    hubs = forest.select("order", "region", "node").join(regions, ["order", "region"])
-
-    def neighbours(batches):
-        last = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            table = pa.concat_tables([last, table]) if last is not None else table
-            for i in range(1, NEIGHBOURS + 1):
-                if len(table) > i:
-                    here, there = table.slice(0, len(table) - i), table.slice(i)
-                    same = pc.and_(pc.equal(here["order"], there["order"]), pc.equal(here["region"], there["region"]))
-                    found = pa.table({"a": here["node"], "b": there["node"]}).filter(same)
-                    yield from found.combine_chunks().to_batches()
-            last = table.slice(max(0, len(table) - NEIGHBOURS))
-
-    # Neighbours that a partition's edge parts in one order meet in others.
-    ordered = forest.select("order", "prefix", "region", "node").repartitionByRange("order", "prefix", "node")
-    near = ordered.sortWithinPartitions("order", "prefix", "node").mapInArrow(neighbours, "a binary, b binary")
-    return _pairs(hubs.select(F.col("node").alias("a"), F.col("hub").alias("b"))), _pairs(near)
+        t.alias("order"), prefix(t, DEPTHS[0]).alias("region")))
+    forest = nodes.select("node", F.explode(orders).alias("o")).select("node", "o.*")
+    sizes = forest.groupBy("order", "region").agg(F.count("*").alias("members")).where("members > 1")
+    shared = store(forest.join(sizes, ["order", "region"]), "neardup_regions")
+    pairs = _within(shared.where(F.col("members") <= LEAF))
+    crowded = shared.where(F.col("members") > LEAF).select("order", "node")
+    rest = store(crowded.join(nodes, "node").select("order", "node", prefix(F.col("order"), DEPTHS[-1]).alias("prefix")),
+                 "neardup_crowded")
+    for depth in DEPTHS:
+        region = F.substring("prefix", 1, 4 * depth).alias("region")
+        leaves = rest.groupBy("order", "prefix").agg(F.count("*").alias("size"), F.min("node").alias("hub"))
+        regions = leaves.groupBy("order", region).agg(
+            F.sum("size").alias("members"), F.min(F.struct((-F.col("size")).alias("size"), "hub"))["hub"].alias("hub"))
+        split = store(rest.select("*", region).join(regions.where("members > 1"), ["order", "region"]), "neardup_split")
+        rest = split.where(F.col("members") > LEAF).select("order", "node", "prefix")
+        hubs = split.where(F.col("members") > LEAF).select(F.col("node").alias("a"), F.col("hub").alias("b"))
+        pairs = pairs.unionByName(hubs).unionByName(_within(split.where(F.col("members") <= LEAF)))
+    return _pairs(pairs), crowded.select("node").distinct()
+
+
+def _within(small: DataFrame) -> DataFrame:
+    """All pairs of each region's members, ``LEAF`` at most."""
+    members = small.groupBy("order", "region").agg(F.collect_list("node").alias("all"))
+    return members.select("all", F.explode("all").alias("a")).select("a", F.explode("all").alias("b")).where("a < b")
+
+
+def _sharing_rare(sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Every pair of ``sets`` that may be linked and has different roots.
+
+    Shingles are ordered from the rarest to the most common. The first one that two
+    linked sets share has so many after it in both that it lies near the beginning,
+    so only the beginnings are joined. That of the smaller set is shorter, which
+    keeps out a template most of the documents share.
+    """
+    def spread(batches):
+        for batch in slices(batches, "shingles", SLICE_BYTES):
+            found = [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column("shingles")]
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            rows = np.repeat(np.arange(len(found)), sizes)
+            yield pa.record_batch({"node": batch.column("node").take(pa.array(rows)), "size": pa.array(sizes[rows]),
+                                   "shingle": pa.array(np.concatenate(found))})
+
+    shingles = store(sets.select("node", "shingles").mapInArrow(spread, "node binary, size long, shingle long"), "neardup_shingles")
+    counts = shingles.groupBy("shingle").agg(F.count("*").alias("holders"))
+    place = F.row_number().over(Window.partitionBy("node").orderBy("holders", "shingle"))
+    # ``left``: shingles from this one to the last.
+    ranked = shingles.join(counts, "shingle").withColumn("left", F.col("size") - place + 1)
+    begins = ranked.where(f"holders > 1 and 100 * left >= {percent} * size").join(roots, "node", "left")
+    begins = store(begins.select("shingle", "node", "size", "left", F.coalesce("root", "node").alias("root")), "neardup_begins")
+    # Members of a shingle's largest group are compared with the others only, not with each other.
+    largest = (begins.groupBy("shingle", "root").count().groupBy("shingle")
+               .agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("roots")).where("roots > 1"))
+    begins = store(begins.join(largest, "shingle").withColumn("inner", F.col("root") == F.col("largest"))
+                   .drop("largest", "roots"), "neardup_begins")
+    smaller = begins.where(f"{100 + percent} * left >= {2 * percent} * size")
+
+    def joined(x: DataFrame, y: DataFrame) -> DataFrame:
+        return x.alias("x").join(y.alias("y"), F.expr(
+            "x.shingle = y.shingle and x.root != y.root and (x.size < y.size or x.size = y.size and x.node < y.node) "
+            f"and {100 + percent} * least(x.left, y.left) >= {percent} * (x.size + y.size)")).select(
+                F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+
+    return _pairs(joined(smaller.where("not inner"), begins).unionByName(
+        joined(smaller.where("inner"), begins.where("not inner"))))
 
 
 def _pairs(found: DataFrame) -> DataFrame:

@@ -88,6 +88,19 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert neardup.groups(docs.where("doc_id < 0")).count() == 0
 
 
+def test_copies_among_documents_of_one_template(spark):
+    rng = np.random.default_rng(8)
+    template = " ".join(f"t{i}" for i in range(180))
+    texts = []
+    for i in range(1000):  # any two documents share 0.77 of their shingles, the two of a pair 0.88 or more
+        own = [f"w{i}x{j}" for j in range(26)]
+        texts += [" ".join([template, *own]), " ".join([template, *own[:14 + i % 12], *(f"v{i}x{j}" for j in range(12 - i % 12))])]
+    order = rng.permutation(len(texts)).tolist()
+    docs = spark.createDataFrame([(order[i], t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in neardup.groups(docs).collect()}
+    assert found == {i: min(pair) for pair in zip(order[::2], order[1::2], strict=True) for i in pair}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     rows = components(links.unionByName(spark.createDataFrame([(900, 800), (900, 900)], "a long, b long"))).collect()
