@@ -101,6 +101,17 @@ def test_copies_among_documents_of_one_template(spark):
     assert found == {i: min(pair) for pair in zip(order[::2], order[1::2], strict=True) for i in pair}
 
 
+def test_crowded_regions_are_split_until_all_members_can_be_compared(spark):
+    hashes = np.random.default_rng(9).integers(0, 2 ** 32, (40, neardup.HASHES))
+    hashes[:, :4] = 1  # one region of 40, in which groups of 8 share two hashes more
+    hashes[:, 4:6] = np.arange(40)[:, None] // 8
+    nodes = spark.createDataFrame([(bytes([i]), bytearray(h.astype(">u4").tobytes()), i) for i, h in enumerate(hashes)],
+                                  "node binary, signature binary, doc_id long")
+    found = {(r["a"][0], r["b"][0]) for r in neardup._candidates(nodes)[0].collect()}
+    assert found >= {(a, b) for b in range(40) for a in range(b) if a // 8 == b // 8}
+    assert len(found) < 200  # of 780 pairs
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     rows = components(links.unionByName(spark.createDataFrame([(900, 800), (900, 900)], "a long, b long"))).collect()
