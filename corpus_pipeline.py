@@ -22,18 +22,27 @@ TOXIC = 0.5
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents in a language that can be told, and name it where ``lang`` is missing.
 
-    The languages are learnt from the rows that have a ``lang``. Documents without
-    a single letter (null and empty ones among them) are rejected.
+    The languages are learnt from the rows that have a ``lang``; if none has, ``lang``
+    stays missing. Documents without a single letter (null and empty ones among them)
+    are rejected.
     """
-    found = language.detect(docs, language.train(docs))
+    model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.detect(docs, model)
     if "lang" in docs.columns:
         found = found.withColumn("lang", F.when(F.col("lang_pred") != language.UNKNOWN, F.coalesce("lang", "lang_pred")))
     return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents that are not toxic, by a model of the labelled ones."""
+    """Keep documents that are not toxic, by a model of the labelled ones.
+
+    Labels of one class only cannot tell documents apart, so all are kept.
+    """
     model = toxicity.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    if model.slope == 0:
+        return docs
     return toxicity.score(docs, model).where(F.col("toxic_score") < TOXIC).select(*docs.columns)
 
 
