@@ -128,8 +128,11 @@ def _links(nodes: DataFrame, named: DataFrame, words: int, percent: int) -> Data
     involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).unionByName(crowded).distinct()
     sets = store(_sets(nodes.join(involved, "node", "left_semi"), named, words), "neardup_sets")
     first = store(_confirmed(pairs, sets, percent), "neardup_links")
-    apart = _sharing_rare(sets.join(crowded, "node", "left_semi"), components(first), percent)
-    return first.unionByName(_confirmed(apart, sets, percent))
+    begins = _beginnings(sets.join(crowded, "node", "left_semi"), percent)
+    met = _confirmed(_with_one_member(_by_group(begins, components(first))), sets, percent)
+    links = store(first.unionByName(met), "neardup_links")
+    apart = _sharing_rare(_by_group(begins, components(links)), percent)
+    return links.unionByName(_confirmed(apart, sets, percent))
 
 
 def _candidates(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -166,8 +169,8 @@ def _within(small: DataFrame) -> DataFrame:
     return members.select("all", F.explode("all").alias("a")).select("a", F.explode("all").alias("b")).where("a < b")
 
 
-def _sharing_rare(sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Every pair of ``sets`` that may be linked and has different roots.
+def _beginnings(sets: DataFrame, percent: int) -> DataFrame:
+    """The rare shingles of each set, one of which any two linked sets share.
 
     Shingles are ordered from the rarest to the most common. The first one that two
     linked sets share has so many after it in both that it lies near the beginning,
@@ -187,13 +190,28 @@ def _sharing_rare(sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("node").orderBy("holders", "shingle"))
     # ``left``: shingles from this one to the last.
     ranked = shingles.join(counts, "shingle").withColumn("left", F.col("size") - place + 1)
-    begins = ranked.where(f"holders > 1 and 100 * left >= {percent} * size").join(roots, "node", "left")
-    begins = store(begins.select("shingle", "node", "size", "left", F.coalesce("root", "node").alias("root")), "neardup_begins")
+    begins = ranked.where(f"holders > 1 and 100 * left >= {percent} * size")
+    return store(begins.select("shingle", "node", "size", "left"), "neardup_begins")
+
+
+def _by_group(begins: DataFrame, roots: DataFrame) -> DataFrame:
+    """Shingles that several groups share, with ``root`` and whether it is the shingle's largest group."""
+    begins = begins.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     # Members of a shingle's largest group are compared with the others only, not with each other.
     largest = (begins.groupBy("shingle", "root").count().groupBy("shingle")
                .agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("roots")).where("roots > 1"))
-    begins = store(begins.join(largest, "shingle").withColumn("inner", F.col("root") == F.col("largest"))
-                   .drop("largest", "roots"), "neardup_begins")
+    return store(begins.join(largest, "shingle").withColumn("inner", F.col("root") == F.col("largest"))
+                 .drop("largest", "roots"), "neardup_shared")
+
+
+def _with_one_member(begins: DataFrame) -> DataFrame:
+    """Pairs of each shingle's other members with one of its largest group, which links most copies left apart."""
+    one = begins.where("inner").groupBy("shingle").agg(F.min_by("node", F.xxhash64("shingle", "node")).alias("b"))
+    return _pairs(begins.where("not inner").select("shingle", F.col("node").alias("a")).join(one, "shingle"))
+
+
+def _sharing_rare(begins: DataFrame, percent: int) -> DataFrame:
+    """Every pair of sets that may be linked and is in different groups."""
     smaller = begins.where(f"{100 + percent} * left >= {2 * percent} * size")
 
     def joined(x: DataFrame, y: DataFrame) -> DataFrame:
