@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskweave.llm import idfiles, language, neardup, nearest, packing, pieces, sharding, topk, toxicity, webpages
+from taskweave.llm import (alignment, exactdup, idfiles, language, neardup, nearest, packing, pieces, sharding, topk,
+                           toxicity, webpages, whitening)
 from taskweave.llm.tokens import tokenizer_file
 from taskweave.sources.tables import run_dir
 
@@ -96,3 +97,39 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.decode(encoded, model).select(
         "doc_id", "n_pieces", F.crc32("piece_ids").alias("ids_crc32"),
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts of every document, and which one stays."""
+    found = exactdup.groups(_table(spark, folder, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened coordinates of every vector, one row each.
+
+    The vectors are taken in steps of 1/64. ``deviation`` is ``n`` ** 2 times the
+    squared distance from the mean of the ``n`` distinct vectors, a whole number
+    that shows whether two runs saw the same vectors.
+    """
+    rows = whitening.usable(_table(spark, folder, "embeddings"), "embedding").select("vec_id", F.transform(
+        "embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000).alias("vector"))
+    model = whitening.fit(rows, "vector", components=16)
+    if model is None or not len(model.variances):
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    n, sums = F.lit(model.n).cast("long"), F.array(*[F.lit(s).cast("long") for s in model.sums])
+    squares = F.zip_with("vector", sums, lambda x, s: (n * x - s) * (n * x - s))
+    deviation = F.aggregate(squares, F.lit(0).cast("long"), lambda total, x: total + x)
+    shares = F.array(*[F.lit(float(e)) for e in model.explained])
+    return (whitening.whiten(rows, "vector", model)
+            .select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).cast("int").alias("component"), n.alias("n"), "deviation", "whitened",
+                    F.get(shares, F.col("place")).alias("explained"), F.lit(model.identity_error).alias("identity_error")))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary line up in every document."""
+    found = alignment.align(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                            tokenizer_file("piece_bpe_32k.model"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_group_links")
