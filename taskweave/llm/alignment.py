@@ -33,10 +33,12 @@ from taskweave.llm.units import Ragged, cut, slices, starts
 
 #: Bytes of text in a block, whose documents share one list of linked id pairs.
 BLOCK_BYTES = 8_000_000
-#: Words encoded in one call.
-JOINED = 200
+#: Words of texts to which the result of a block is spread at once.
+SPREAD = 1 << 16
+#: Words aligned at once, and those encoded as one text.
+WORDS, JOINED = 10_000, 200
 #: Entries of a product worked out at once.
-ENTRIES = 1 << 20
+ENTRIES = 1 << 18
 
 
 def product(left: Ragged, right: Ragged) -> tuple[Ragged, np.ndarray]:
@@ -98,6 +100,13 @@ class Words(NamedTuple):
     counts: np.ndarray  # columns: first tokens, second tokens, groups, links, links within groups
     pairs: Ragged  # the linked ids as one number, first id * 2 ** 32 + second id
 
+    @staticmethod
+    def together(parts: list[Words]) -> Words:
+        """Several runs of words as one."""
+        spelled, groups, counts, pairs = zip(*parts, strict=True)
+        return Words(np.concatenate(spelled), pa.concat_arrays(groups), np.concatenate(counts),
+                     Ragged(np.concatenate([p.values for p in pairs]), starts(np.concatenate([p.lengths for p in pairs]))))
+
 
 class Aligner:
     """Encodes words with a byte-level tokenizer and a SentencePiece model and aligns their tokens."""
@@ -243,28 +252,38 @@ def _aligned(docs: DataFrame, first: str, second: str) -> DataFrame:
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for block, batch in enumerate((s for s in slices(batches, limit=BLOCK_BYTES) if s.num_rows), block):
-            units, names = words_of(batch.column("text"))
-            words = aligner(first, second).align(names)
-            usable = np.minimum.reduceat(words.spelled[units.values], units.offsets[:-1])
-            usable &= pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False) > 0
-            totals = np.stack([np.add.reduceat(c[units.values], units.offsets[:-1]) for c in words.counts.T]) * usable
-            groups = joined(words.groups.take(pa.array(units.values)), units.offsets, ";")
-            digests = [hashlib.sha256(g.as_buffer()).hexdigest() if ok else "" for g, ok in zip(groups, usable, strict=True)]
-            pairs, codes = np.unique(words.pairs.values, return_inverse=True)
-            met = Ragged(codes, words.pairs.offsets).take(units.values).merge(units.offsets)
-            text = np.repeat(np.arange(len(usable)), met.lengths)
-            cells, times = np.unique((text * len(pairs) + met.values)[usable[text]], return_counts=True)
-            links = cells % max(1, len(pairs))
-            edges = np.searchsorted(cells, np.arange(len(usable) + 1) * len(pairs)).astype(np.int32)
-            yield _batch(batch.column("doc_id"), block=np.full(len(usable), block), **dict(zip(NUMBERS, totals, strict=True)),
-                         groups_sha256=digests, links=pa.ListArray.from_arrays(edges, links.astype(np.int32)),
-                         times=pa.ListArray.from_arrays(edges, times.astype(np.int32)))
-            documents = np.bincount(links, minlength=len(pairs))
-            yield _batch(pa.nulls(1, batch.column("doc_id").type), block=[block], pairs=[pairs], documents=[documents])
+            yield from _align_block(batch, block, aligner(first, second))
 
     return docs.mapInArrow(apply, widened(docs.select("doc_id"), ", ".join(f"{n} {kind}" for n, kind in COLUMNS.items())))
 
 
+def _align_block(batch: pa.RecordBatch, block: int, tokenizers: Aligner) -> Iterator[pa.RecordBatch]:
+    units, names = words_of(batch.column("text"))
+    words = Words.together([tokenizers.align(names[i:i + WORDS]) for i in range(0, len(names), WORDS)])
+    pairs, codes = np.unique(words.pairs.values, return_inverse=True)
+    coded, documents = Ragged(codes, words.pairs.offsets), np.zeros(len(pairs), np.int64)
+    begin = 0
+    while begin < batch.num_rows:
+        end = max(begin + 1, int(np.searchsorted(units.offsets, units.offsets[begin] + SPREAD, "right")) - 1)
+        texts, own = batch.slice(begin, end - begin), units.take(np.arange(begin, end))
+        usable = np.minimum.reduceat(words.spelled[own.values], own.offsets[:-1])
+        usable &= pc.fill_null(pc.binary_length(texts.column("text")), 0).to_numpy(zero_copy_only=False) > 0
+        totals = np.add.reduceat(words.counts[own.values], own.offsets[:-1]) * usable[:, None]
+        groups = joined(words.groups.take(pa.array(own.values)), own.offsets, ";")
+        digests = [hashlib.sha256(g.as_buffer()).hexdigest() if ok else "" for g, ok in zip(groups, usable, strict=True)]
+        met = coded.take(own.values).merge(own.offsets)
+        text = np.repeat(np.arange(len(usable)), met.lengths)
+        cells, times = np.unique((text * len(pairs) + met.values)[usable[text]], return_counts=True)
+        links = cells % max(1, len(pairs))
+        edges = np.searchsorted(cells, np.arange(len(usable) + 1) * len(pairs)).astype(np.int32)
+        documents += np.bincount(links, minlength=len(pairs))
+        yield _batch(texts.column("doc_id"), block=np.full(len(usable), block), **dict(zip(NUMBERS, totals.T, strict=True)),
+                     groups_sha256=digests, links=pa.ListArray.from_arrays(edges, links.astype(np.int32)),
+                     times=pa.ListArray.from_arrays(edges, times.astype(np.int32)))
+        begin = end
+    yield _batch(pa.nulls(1, batch.column("doc_id").type), block=[block], pairs=[pairs], documents=[documents])
+
+
 def _batch(doc_id: pa.Array, **columns) -> pa.RecordBatch:
     """Rows with these columns, the others null."""
     kinds = {"long": pa.int64(), "string": pa.string(), "array<int>": pa.list_(pa.int32()), "array<long>": pa.list_(pa.int64())}
