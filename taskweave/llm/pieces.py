@@ -27,7 +27,9 @@ from taskweave.llm.units import Ragged, cut, flat_ragged, slices
 MARK = "▁"
 _RUN = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 #: Neighbouring pieces whose fit is remembered.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 18
+#: Bytes of text encoded at once.
+BATCH_BYTES = 8_000_000
 
 
 class PieceEncoder:
@@ -43,11 +45,11 @@ class PieceEncoder:
         self.scores = {p: model.get_score(i) for p, i in self.numbers.items()}
         self.spelled = [bytes([self.bytes[i]]) if i in self.bytes else b"" if i in special
                         else p.replace(MARK, " ").encode() for i, p in enumerate(self.pieces)]
-        #: The longest piece that ends with these two letters.
+        #: The longest piece that ends with these letters, three of them or a whole shorter piece.
         self.reach: dict[str, int] = {}
         for piece in self.numbers:
-            self.reach[piece[-2:]] = max(len(piece), self.reach.get(piece[-2:], 0))
-        self.fits = lru_cache(REMEMBERED)(self._fits)
+            self.reach[piece[-3:]] = max(len(piece), self.reach.get(piece[-3:], 0))
+        self.known: dict[int, bool] = {}
 
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text by merging the best-scored neighbours first, the leftmost of equals."""
@@ -60,9 +62,18 @@ class PieceEncoder:
             at = -best[1]
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
-    def _fits(self, left: str, right: str) -> bool:
-        """Whether ``left`` and ``right`` stay apart when merged on their own."""
-        return self.merged(left + right) == ([left, right] if left else [right])
+    def fits(self, left: str, right: str) -> bool:
+        """Whether ``left`` and ``right`` stay apart when merged on their own.
+
+        A letter that is no piece never merges, so it counts as no neighbour.
+        """
+        key = self.numbers.get(left, -1) * len(self.pieces) + self.numbers[right]
+        found = self.known.get(key)
+        if found is None:
+            if len(self.known) >= REMEMBERED:
+                self.known.clear()
+            found = self.known[key] = self.merged(left + right) == ([left, right] if left else [right])
+        return found
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """Ids of each word, in the order given."""
@@ -88,7 +99,7 @@ class PieceEncoder:
         return out
 
     def _last_piece(self, word: str, end: int, last: list[str]) -> str:
-        for begin in range(max(0, end - self.reach.get(word[max(0, end - 2):end], 0)), end - 1):
+        for begin in range(max(0, end - self.reach.get(word[max(0, end - 3):end], 2)), end - 1):
             piece = word[begin:end]
             if piece in self.numbers and self.fits(last[begin], piece):
                 return piece
@@ -135,7 +146,7 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
     carried = docs.drop("piece_ids", "n_pieces")
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=BATCH_BYTES):
             ids = encoder(model).encode(batch.column("text"))
             data = pa.array([ids.row(i).tobytes() for i in range(batch.num_rows)], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, data, pa.array(ids.lengths)],
