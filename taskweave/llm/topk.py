@@ -1,10 +1,10 @@
 """Exact largest inner products by a three-phase uniform threshold.
 
 A vector's components are split into column parts, and each part knows only its
-share of a score. The first phase gathers the best shares of every part, which
-gives a score that the k-th best vector reaches at least. A vector that good has
-a share of at least the average in some part, so the second phase collects only
-the shares above that cutoff. The third computes the full score of the vectors
+share of a score. The first phase gathers the best shares of every part and scores
+the vectors that have them, which gives a score that the k-th best vector reaches at
+least. A vector that good has a share of at least the average in some part, so the
+second phase collects only the shares above that cutoff. The third computes the full score of the vectors
 that can still be among the best.
 """
 
@@ -14,6 +14,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,29 +64,26 @@ def search(table: DataFrame, is_query, column: str = "embedding", k: int = 5) ->
     asked = asked.withColumn("group", F.pmod(F.xxhash64("query_id"), F.lit(groups)).cast("int"))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
 
-    first = _shares(parted, asked.withColumn("cutoff", F.lit(None).cast("double")).withColumn("block", every), k)
+    first = _shares(parted, asked.withColumn("cutoff", F.lit(None).cast("long")).withColumn("block", every), k)
     first = store(first, "topk_first")
-    lows = first.groupBy("query_id", "part").agg(F.min("low").alias("low"))
-    cutoffs = _cutoffs(first, lows, k)
-    bounded = asked.join(cutoffs, ["query_id", "part"])
-    second = store(_shares(parted, bounded.withColumn("block", every), k).where("vec_id is not null"), "topk_second")
+    # The k-th best score of the named vectors is one that the k-th best of all reaches at least.
+    floor = _kth(_products(first.select("query_id", "vec_id").distinct(), vectors, queries), k)
+    cutoffs = store(_cutoffs(first.groupBy("query_id", "part").agg(F.min("low").alias("low")), floor), "topk_cutoffs")
+    second = _shares(parted, asked.join(cutoffs, ["query_id", "part"]).withColumn("block", every), k)
 
     # A part that did not send a vector's share holds less than its cutoff.
-    known = second.groupBy("query_id", "vec_id").agg(
-        F.sum("share").alias("known"), F.collect_set("part").alias("parts"))
-    limits = cutoffs.groupBy("query_id").agg(F.map_from_entries(F.collect_list(F.struct("part", "cutoff"))).alias("cutoff"),
-                                             F.map_from_entries(F.collect_list(F.struct("part", "low"))).alias("lows"))
-    missing = F.filter(F.map_keys("cutoff"), lambda p: ~F.array_contains("parts", p))
-    bounds = (known.join(limits, "query_id")
-              .withColumn("upper", F.col("known") + F.aggregate(missing, F.lit(0.0), lambda a, p: a + F.col("cutoff")[p]))
-              .withColumn("lower", F.col("known") + F.aggregate(missing, F.lit(0.0), lambda a, p: a + F.col("lows")[p]))
-              .select("query_id", "vec_id", "upper", "lower"))
-    floor = _kth(bounds, "lower", k)
-    open_pairs = bounds.join(floor, "query_id", "left").where(F.col("floor").isNull() | (F.col("upper") >= F.col("floor")))
-    exact = (open_pairs.select("query_id", "vec_id").join(vectors, "vec_id")
-             .join(queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query")), "query_id"))
+    most = cutoffs.groupBy("query_id").agg(F.sum(F.col("cutoff") - 1).alias("below"), F.first("floor").alias("floor"))
+    open_pairs = (second.groupBy("query_id", "vec_id").agg(F.sum("above").alias("above")).join(most, "query_id")
+                  .where(F.col("floor").isNull() | (F.col("above") + F.col("below") >= F.col("floor"))))
+    return ranked(_products(open_pairs.select("query_id", "vec_id"), vectors, queries), k)
+
+
+def _products(pairs: DataFrame, vectors: DataFrame, queries: DataFrame) -> DataFrame:
+    """The full ``score`` of each pair of a query and a vector."""
+    asked = queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"))
     score = F.aggregate(F.zip_with("query", "vector", lambda a, b: a * b), F.lit(0).cast("long"), lambda a, x: a + x)
-    return ranked(exact.select("query_id", "vec_id", score.alias("score")), k)
+    return (pairs.join(vectors.select("vec_id", "vector"), "vec_id").join(asked, "query_id")
+            .select("query_id", "vec_id", score.alias("score")))
 
 
 def _parts(rows: DataFrame) -> DataFrame:
@@ -99,48 +97,51 @@ def _parts(rows: DataFrame) -> DataFrame:
 
 def _shares(parted: DataFrame, asked: DataFrame, k: int) -> DataFrame:
     """Shares of the scores of each block: those from the cutoff on or, without one, the ``k`` + 1
-    largest. Each query's smallest share comes with them, with each of them."""
+    largest. ``above`` is what a share has more than the largest one left out below the
+    cutoff, ``low`` the query's smallest share in the block."""
     def score(key, vectors, queries):
         part = key[0].as_py()
-        found = {"query_id": [], "vec_id": [], "share": [], "low": []}
+        found = {"query_id": [], "vec_id": [], "above": [], "low": []}
         if len(vectors) and len(queries):
             ids, pieces = vectors["vec_id"].to_numpy(), matrix(vectors["piece"], np.int64)
             names, wanted = queries["query_id"].to_numpy(), matrix(queries["piece"], np.int64)
-            cutoffs = queries["cutoff"].to_numpy(zero_copy_only=False).astype(float)
+            given = queries["cutoff"].null_count == 0
+            cutoffs = pc.fill_null(queries["cutoff"], 1).to_numpy()
             for i in range(0, len(names), STEP):
                 shares = _scores(wanted[i:i + STEP], pieces)
-                if np.isnan(cutoffs[i]):
-                    picked = largest(shares, ids, k + 1)
-                else:
+                if given:
                     picked = [np.flatnonzero(r >= c) for r, c in zip(shares, cutoffs[i:i + STEP], strict=True)]
-                for name, row, at in zip(names[i:i + STEP], shares, picked, strict=True):
+                else:
+                    picked = largest(shares, ids, k + 1)
+                for name, row, at, cutoff in zip(names[i:i + STEP], shares, picked, cutoffs[i:i + STEP], strict=True):
                     at = at[ids[at] != name]
                     found["query_id"].append(np.full(len(at), name))
                     found["vec_id"].append(ids[at])
-                    found["share"].append(row[at])
+                    found["above"].append(row[at] - (cutoff - 1))
                     found["low"].append(np.full(len(at), row.min()))
         columns = {c: np.concatenate(v) if v else np.empty(0, np.int64) for c, v in found.items()}
-        return pa.table(columns | {"part": np.full(len(columns["share"]), part, np.int32)})
+        return pa.table(columns | {"part": np.full(len(columns["above"]), part, np.int32)})
 
     keys = ["part", "block", "group"]
     return parted.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(
-        score, "query_id long, vec_id long, share long, low long, part int")
+        score, "query_id long, vec_id long, above long, low long, part int")
 
 
-def _cutoffs(first: DataFrame, lows: DataFrame, k: int) -> DataFrame:
-    """For each query and part the least share that must be collected (``cutoff``)."""
-    total_low = lows.groupBy("query_id").agg(F.sum("low").alias("lows"), F.count("*").alias("parts"))
-    # A vector's share in a part that did not name it is at least that part's smallest.
-    seen = (first.join(lows.withColumnRenamed("low", "least"), ["query_id", "part"])
-            .groupBy("query_id", "vec_id").agg(F.sum(F.col("share") - F.col("least")).alias("above")))
-    floor = _kth(seen, "above", k)
-    shift = F.coalesce(F.col("floor"), F.lit(0)) / F.col("parts")
-    return (lows.join(total_low, "query_id").join(floor, "query_id", "left")
-            .select("query_id", "part", F.col("low").cast("double").alias("low"), (F.col("low") + shift).alias("cutoff")))
+def _cutoffs(lows: DataFrame, floor: DataFrame) -> DataFrame:
+    """For each query and part the least share that must be collected (``cutoff``).
+
+    A score of ``floor`` lies so far above the sum of the smallest shares that one
+    part at least must add the average of that distance. Without a floor, every
+    share is collected.
+    """
+    total = lows.groupBy("query_id").agg(F.sum("low").alias("lows"), F.count("*").alias("parts"))
+    average = F.expr("(floor - lows + parts - 1) div parts")  # rounded up
+    return (lows.join(total, "query_id").join(floor, "query_id", "left")
+            .select("query_id", "part", (F.col("low") + F.greatest(F.coalesce(average, F.lit(0)), F.lit(0))).alias("cutoff"), "floor"))
 
 
-def _kth(rows: DataFrame, column: str, k: int) -> DataFrame:
-    """Each query's ``k``-th largest value of ``column`` as ``floor``; none with fewer rows."""
-    order = Window.partitionBy("query_id").orderBy(F.desc(column), "vec_id")
+def _kth(rows: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k``-th largest score as ``floor``; none with fewer rows."""
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
-            .where(F.col("place") == k).select("query_id", F.col(column).alias("floor")))
+            .where(F.col("place") == k).select("query_id", F.col("score").alias("floor")))
