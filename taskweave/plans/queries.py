@@ -21,7 +21,7 @@ from taskweave.operators import progress as progress_ops
 from taskweave.operators import refresh as refresh_ops
 from taskweave.operators import reports as R
 from taskweave.operators import search as search_ops
-from taskweave.operators import star
+from taskweave.operators import star, websearch
 from taskweave.plans import refresh as refresh_plan
 from taskweave.plans.build import build_warehouse
 from taskweave.plans.warehouse import Warehouse
@@ -676,3 +676,9 @@ def habit_heatmap_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_habit_summary(spark: SparkSession, folder: str) -> DataFrame:
     return habit_ops.weekly_habit_summary(_w(spark, folder).occurrences, DEFAULT)
+
+
+def web_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Each search request in web-search syntax answered with one page of ranked tasks of any status."""
+    w = _w(spark, folder)
+    return websearch.web_search(w.stage, w.postings, w.inputs.search_requests(), DEFAULT)
