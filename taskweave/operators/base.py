@@ -205,25 +205,26 @@ def deleted_records(extract: DataFrame, history: DataFrame) -> DataFrame:
     return recover_deleted(extract, history)
 
 
-def snapshot(history: DataFrame, extract: DataFrame, entity: str, run_ts) -> DataFrame:
+def snapshot(history: DataFrame, extract: DataFrame, entity: str, run_ts, checked: tuple[str, ...] = ("id",)) -> DataFrame:
     """Next type-2 history after seeing ``extract`` at ``run_ts``.
 
-    Only the id is checked: an open version stays open and unchanged while
-    its id is in the extract, is closed at ``run_ts`` when the id vanishes,
-    and an id without an open version gets a new one from the extract's
-    newest row. Closed versions are copied. Re-running with the same extract
-    and ``run_ts`` returns the same table.
+    An open version stays open and unchanged while the extract's newest row of
+    its id has the same ``checked`` values; by default only the id has to be
+    there. Otherwise it is closed at ``run_ts``, and an id left without an open
+    version gets a new one from the extract. Values are compared as raw text,
+    NULL equal to NULL only. Closed versions are copied. Re-running with the same
+    extract and ``run_ts`` returns the same table.
     """
     raw_cols = list(schemas.ENTITIES[entity]["columns"])
     ts = F.lit(run_ts).cast("timestamp_ntz")
+    values = F.struct(*[F.col(c) for c in checked])
     current = latest_extract(extract, entity).select(*raw_cols)
-    present = current.select("id", F.lit(True).alias("_present"))
     closed = history.filter(F.col("valid_to").isNotNull())
-    opened = history.filter(F.col("valid_to").isNull())
-    still = (opened.join(present, "id", "left")
-                   .withColumn("valid_to", F.when(F.col("_present"), F.col("valid_to")).otherwise(ts))
-                   .drop("_present"))
-    new = (current.join(opened.select("id").filter(F.col("id").isNotNull()).distinct(), "id", "left_anti")
+    opened = (history.filter(F.col("valid_to").isNull()).withColumn("_held", values)
+                     .join(current.select("id", values.alias("_seen")), "id", "left")
+                     .withColumn("_stays", F.col("_seen").isNotNull() & F.col("_seen").eqNullSafe(F.col("_held"))))
+    still = opened.withColumn("valid_to", F.when(F.col("_stays"), F.col("valid_to")).otherwise(ts))
+    new = (current.join(opened.filter("_stays").select("id").distinct(), "id", "left_anti")
                   .withColumns({"valid_from": ts, "valid_to": F.lit(None).cast("timestamp_ntz")}))
     cols = raw_cols + ["valid_from", "valid_to"]
     return closed.select(*cols).unionByName(still.select(*cols)).unionByName(new.select(*cols))

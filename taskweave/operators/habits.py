@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taskweave.config import DEFAULT, Settings
+from taskweave.functions.cleaning import MISSING_TS
 from taskweave.operators.ordered import ordered_scan
 from taskweave.operators.skew import salted_join
 
@@ -315,3 +316,35 @@ def weekly_habit_summary(occurrences: DataFrame, settings: Settings = DEFAULT) -
                 .agg(F.count(F.when(F.col("todo_status") == DONE, 1)).alias("done"),
                      F.count(F.when(F.col("todo_status") == MISSED, 1)).alias("missed"),
                      F.max("running_streak").cast("bigint").alias("longest_run")))
+
+
+def habit_series_summary(occurrences: DataFrame, tasks: DataFrame, lists: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """One row per habit series: its head's title and list, first and last completion, current streak.
+
+    An occurrence without a series is a series of its own. The head is the task
+    that the series is named after, or its last occurrence if that task is gone.
+    The streak counts completions after the last miss. Each series is aggregated
+    before it is joined, so a long one isn't put into one task.
+    """
+    series = F.when(F.col("todo_repeattaskid") == "default", F.col("todo_id")).otherwise(F.coalesce("todo_repeattaskid", "todo_id"))
+    place = F.struct("todo_completedtime", "todo_duedate", "todo_id")
+    done, known = F.col("todo_status") == DONE, F.year("todo_completedtime") != MISSING_TS.year
+    titles = tasks.select("todo_id", "todo_title", "todo_projectid")
+    rows = (occurrences.select("todo_id", "todo_status", "todo_completedtime", "todo_duedate", series.alias("series_id"))
+            .withColumn("place", place))
+    summary = rows.groupBy("series_id").agg(
+        F.max("place").alias("last"), F.max(F.when(F.col("todo_status") == MISSED, F.col("place"))).alias("last_miss"),
+        F.min(F.when(done & known, F.col("todo_completedtime"))).alias("first_completed"),
+        F.max(F.when(done & known, F.col("todo_completedtime"))).alias("last_completed"))
+    streaks = (salted_join(rows.where(done), summary.select("series_id", "last_miss"), ["series_id"], "inner", "todo_id", settings.salt_buckets)
+               .where(F.col("last_miss").isNull() | (F.col("place") > F.col("last_miss")))
+               .groupBy("series_id").agg(F.count("*").alias("current_streak")))
+    heads = titles.select(F.col("todo_id").alias("series_id"), F.struct("todo_title", "todo_projectid").alias("head"))
+    lasts = titles.select(F.col("todo_id").alias("last_id"), F.struct("todo_title", "todo_projectid").alias("newest"))
+    named = (summary.withColumn("last_id", F.col("last.todo_id")).join(heads, "series_id", "left").join(lasts, "last_id", "left")
+             .withColumn("head", F.coalesce("head", "newest")).withColumn("list_id", F.coalesce("head.todo_projectid", F.lit("default"))))
+    listed = salted_join(named, lists.select("list_id", "list_name"), ["list_id"], "left", "series_id", settings.salt_buckets)
+    return listed.join(streaks, "series_id", "left").select(
+        "series_id", F.coalesce("head.todo_title", F.lit("default")).alias("head_title"), "list_id",
+        F.coalesce("list_name", F.lit("default")).alias("list_name"), "first_completed", "last_completed",
+        F.coalesce("current_streak", F.lit(0).cast("long")).alias("current_streak"))

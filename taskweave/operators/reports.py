@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from taskweave.config import DEFAULT, Settings
 from taskweave.functions import tags as T
+from taskweave.functions.cleaning import MISSING_TS
 from taskweave.functions.dates import week_start
 from taskweave.operators.ordered import number_rows
 
@@ -511,3 +512,28 @@ def habit_heatmap_grid(view: DataFrame, settings: Settings = DEFAULT, days_back:
                  .pivot("due_date", days).agg(F.first("cell")))
     return grid.select("title", "attempts", "max_streak", "warning",
                        *[F.col(str(d)).alias(f"day_{d:%Y%m%d}") for d in days])
+
+
+def backlog_history(stage: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Tasks created, closed and still open in each folder on every day up to today.
+
+    Counted are staged tasks with a known creation day and, if closed, a known
+    completion time. A task that closed before it was created closes on its
+    creation day. Events are added up per folder and day first, so the running
+    balance only passes over days.
+    """
+    known = lambda c: F.year(c) != MISSING_TS.year
+    created, completed = F.to_date("todo_createdtime"), F.to_date("todo_completedtime")
+    closed = F.col("todo_status").isin("2", "-1") & known("todo_completedtime")
+    tasks = stage.where(known("todo_createdtime") & (created <= F.lit(settings.today)) & ((F.col("todo_status") == "0") | closed))
+    event = lambda day, opens: F.struct(day.alias("day"), F.lit(opens).alias("opens"))
+    events = tasks.select("folder_name", F.explode(F.array_compact(F.array(
+        event(created, True), F.when(closed, event(F.greatest(created, completed), False))))).alias("e"))
+    daily = events.groupBy("folder_name", "e.day").agg(F.count_if("e.opens").alias("created"), F.count_if(~F.col("e.opens")).alias("closed"))
+    # One row a folder, so the window that finds the first day of all is small.
+    folders = (daily.groupBy("folder_name").agg(F.min("day").alias("first"))
+               .withColumn("first", F.min("first").over(Window.partitionBy(F.lit(0)))))
+    days = folders.select("folder_name", F.explode(F.sequence("first", F.lit(settings.today))).alias("day"))
+    so_far = Window.partitionBy("folder_name").orderBy("day")
+    counted = days.join(daily, ["folder_name", "day"], "left").na.fill(0, ["created", "closed"])
+    return counted.withColumn("open_tasks", F.sum(F.col("created") - F.col("closed")).over(so_far))

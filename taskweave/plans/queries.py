@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from taskweave import schemas
 from taskweave.config import DEFAULT
+from taskweave.functions.nested import parsed_list
 from taskweave.operators import audits as A
 from taskweave.operators import base as base_ops
+from taskweave.operators import forecast
 from taskweave.operators import habits as habit_ops
 from taskweave.operators import incremental as incremental_ops
 from taskweave.operators import progress as progress_ops
@@ -22,6 +24,7 @@ from taskweave.operators import refresh as refresh_ops
 from taskweave.operators import reports as R
 from taskweave.operators import search as search_ops
 from taskweave.operators import star, websearch
+from taskweave.plans import daily
 from taskweave.plans import refresh as refresh_plan
 from taskweave.plans.build import build_warehouse
 from taskweave.plans.warehouse import Warehouse
@@ -682,3 +685,80 @@ def web_search(spark: SparkSession, folder: str) -> DataFrame:
     """Each search request in web-search syntax answered with one page of ranked tasks of any status."""
     w = _w(spark, folder)
     return websearch.web_search(w.stage, w.postings, w.inputs.search_requests(), DEFAULT)
+
+
+# --- tables kept up to date -------------------------------------------------------------
+
+def _stored_tasks(spark: SparkSession, folder: str) -> tuple[Warehouse, VersionedTable, VersionedTable]:
+    """A warehouse with stored base and staged tasks, as a refresh finds them."""
+    w = Warehouse(spark, folder, DEFAULT, materialize=False)
+    base, stage = _base_table(spark, w), VersionedTable(spark, run_dir(spark, "stage_tasks_table"))
+    w.override("base_tasks", base.read())
+    stage.write(w.stage)
+    return w, base, stage
+
+
+def incremental_stage_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged tasks after the change feed, with the arrival time that the changes bring as a new column."""
+    w, base, stage = _stored_tasks(spark, folder)
+    return daily.refresh_stage(w, base, stage, w.inputs.task_changes()).select(
+        "todo_id", "todo_status", "todo_title", "todo_modifiedtime", "list_name", "folder_name", "arrived_at")
+
+
+def incremental_search_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Search postings after the change feed, built anew for changed tasks only."""
+    w, base, stage = _stored_tasks(spark, folder)
+    postings = VersionedTable(spark, run_dir(spark, "search_postings_table"))
+    w.override("stage", stage.read())
+    postings.write(w.ordered_postings)
+    changes = w.inputs.task_changes()
+    staged = daily.refresh_stage(w, base, stage, changes)
+    touched = changes.select(F.col("id").alias("todo_id")).distinct()
+    postings.write(daily.in_lexeme_order(daily.refresh_postings(postings.read(), staged, touched, DEFAULT)))
+    return postings.read()
+
+
+def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The six tables of the warehouse brought up to date from the change feed, and what changed in each."""
+    w = Warehouse(spark, folder, DEFAULT, materialize=False)
+    return daily.daily_refresh(w, run_dir(spark, "daily_refresh"), w.inputs.task_changes(),
+                               tests=lambda after: A.run_checks(_warehouse_checks(after)))
+
+
+# --- tasks over time -----------------------------------------------------------------------
+
+#: Raw task columns whose changes are kept as versions.
+VERSIONED_COLUMNS = ("title", "content", "projectid", "status", "tags", "duedate", "completedtime")
+
+
+def task_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Task history with a new version wherever a versioned column changed, published once it is written."""
+    w = _w(spark, folder)
+    return stored_copy(base_ops.snapshot(w.inputs.history("task"), w.inputs.extract("task"), "task", DEFAULT.run_ts,
+                                         checked=VERSIONED_COLUMNS), "task_versions")
+
+
+def nested_task_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """The lists and records of every task as arrays and structs, and the names of malformed ones."""
+    tasks = Warehouse(spark, folder, DEFAULT, materialize=False).base_tasks
+    fields = {"tags": ("todo_tags", None), "exdate": ("todo_exdate", None), "childids": ("childids", None),
+              "reminders": ("reminders", {"id": str, "trigger": str}), "items": ("todo_items", {"title": str, "status": int})}
+    parsed = tasks.select("todo_id", *[parsed_list(F.col(c), kinds).alias(f"_{name}") for name, (c, kinds) in fields.items()])
+    malformed = F.array_compact(F.array(*[F.when(F.col(f"_{name}.malformed"), F.lit(name)) for name in sorted(fields)]))
+    return parsed.select("todo_id", *[F.col(f"_{name}.value").alias(name) for name in fields], malformed.alias("malformed"))
+
+
+def habit_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The days of the look-ahead window on which each active habit falls due."""
+    return forecast.habit_forecast(Warehouse(spark, folder, DEFAULT, materialize=False).base_tasks, DEFAULT)
+
+
+def backlog_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Tasks created, closed and still open in each folder on every day."""
+    return R.backlog_history(Warehouse(spark, folder, DEFAULT, materialize=False).stage, DEFAULT)
+
+
+def habit_series_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per habit series with its head, completions and current streak."""
+    w = _w(spark, folder)
+    return habit_ops.habit_series_summary(w.occurrences, w.clean_tasks, w.base_lists, DEFAULT)
