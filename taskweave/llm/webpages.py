@@ -52,7 +52,7 @@ COMMON = INLINE | frozenset(("#page html body div section p h1 h2 h3 h4 h5 h6 ul
 LEANING, SAYING, LEAST_PAIR = 0.25, 6.0, -2.5
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>?"
-                    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+                    r"|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?:>|\Z)", re.S)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 
@@ -66,9 +66,14 @@ class Page(NamedTuple):
 
 
 def parse(source: str) -> Page:
-    """Read a page into its element tree; missing and stray closing tags are forgiven."""
+    """Read a page into its element tree; missing and stray closing tags are forgiven.
+
+    A tag that is cut off ends with the page, and a quote that is never closed
+    ends with its tag. Time grows in proportion to the page.
+    """
     parents, tags, signs = [-1], ["#page"], [("#page",)]
     stack, blocks, block, at = [0], [], [], 0
+    nearest, opened = [0], Counter()  # for each open element the depth of the nearest that is more than a style
 
     def text(piece: str) -> None:
         if piece:
@@ -79,7 +84,8 @@ def parse(source: str) -> Page:
         if any(tags[i] not in INLINE for i in stack[depth:]):
             blocks.append(block)
             block = []
-        del stack[depth:]
+        opened.subtract(tags[i] for i in stack[depth:])
+        del stack[depth:], nearest[depth:]
 
     while found := _TOKEN.search(source, at):
         text(source[at:found.start()])
@@ -88,13 +94,12 @@ def parse(source: str) -> Page:
             continue
         tag = found[2].lower()
         if found[1]:
-            depth = next((d for d in range(len(stack) - 1, 0, -1) if tags[stack[d]] == tag), 0)
-            if depth:
-                close(depth)
+            if opened[tag]:
+                close(next(d for d in range(len(stack) - 1, 0, -1) if tags[stack[d]] == tag))
             continue
         if tag not in INLINE:
             closing = {"p"} | CLOSES.get(tag, set())
-            depth = next((d for d in range(len(stack) - 1, 0, -1) if tags[stack[d]] not in INLINE), 0)
+            depth = nearest[-1]
             if depth and tags[stack[depth]] in closing:
                 close(depth)
             blocks.append(block)
@@ -107,7 +112,9 @@ def parse(source: str) -> Page:
         parents.append(stack[-1])
         tags.append(tag)
         signs.append((tag, *("." + w for w in words)))
+        nearest.append(nearest[-1] if tag in INLINE else len(stack))
         stack.append(len(tags) - 1)
+        opened[tag] += 1
         if tag in RAW:
             end = re.compile(f"</{re.escape(tag)}", re.I).search(source, at)
             at = end.start() if end else len(source)
@@ -116,26 +123,25 @@ def parse(source: str) -> Page:
     return Page(parents, tags, signs, [b for b in blocks if b])
 
 
-def _owner(page: Page, node: int) -> int:
-    """The nearest element around a text that is more than a change of style."""
-    while node > 0 and page.tags[node] in INLINE:
-        node = page.parents[node]
-    return node
+def _owners(page: Page) -> tuple[list[int], list[bool]]:
+    """For text in each element the nearest element that is more than a change of style, and whether it is linked."""
+    owners, linked = [0], [False]
+    for i in range(1, len(page.tags)):
+        style = page.tags[i] in INLINE
+        owners.append(owners[page.parents[i]] if style else i)
+        linked.append(style and (page.tags[i] == "a" or linked[page.parents[i]]))
+    return owners, linked
 
 
-def _evidence(page: Page) -> list[list[str]]:
+def _evidence(page: Page, owners: list[int], linked: list[bool]) -> list[list[str]]:
     """Signs of each element: its tag and names, how long its own text is and how much of it is links."""
-    length, linked = Counter(), Counter()
+    length, links = Counter(), Counter()
     for block in page.blocks:
         for node, piece in block:
             size = len(piece.strip())
-            owner, link = _owner(page, node), False
-            while node != owner:
-                link |= page.tags[node] == "a"
-                node = page.parents[node]
-            length[owner] += size
-            linked[owner] += size * link
-    return [[*signs, *((f"#length{min(8, length[i].bit_length())}", f"#links{4 * linked[i] // length[i]}") if length[i] else ())]
+            length[owners[node]] += size
+            links[owners[node]] += size * linked[node]
+    return [[*signs, *((f"#length{min(8, length[i].bit_length())}", f"#links{4 * links[i] // length[i]}") if length[i] else ())]
             for i, signs in enumerate(page.signs)]
 
 
@@ -160,7 +166,7 @@ class Model(NamedTuple):
     def content(self, page: Page) -> list[float]:
         """Each element's probability of being content: messages up the tree, then down."""
         count = len(page.tags)
-        odds = [max(-12.0, min(12.0, sum(self.signs.get(s, 0.0) for s in signs))) for signs in _evidence(page)]
+        odds = [max(-12.0, min(12.0, sum(self.signs.get(s, 0.0) for s in signs))) for signs in _evidence(page, *_owners(page))]
         step = [[math.exp(x) for x in row] for row in self.pairs]
         below = [(1.0, math.exp(o)) for o in odds]
         up = [(1.0, 1.0)] * count
@@ -183,13 +189,13 @@ class Model(NamedTuple):
     def text(self, source: str | None) -> str:
         """The main text of a page: one line for each block, empty if there is none."""
         page = parse(source or "")
-        likely, shown = self.content(page), [True] * len(page.tags)
+        likely, shown, owners = self.content(page), [True] * len(page.tags), _owners(page)[0]
         for i in range(1, len(shown)):
             shown[i] = shown[page.parents[i]] and page.tags[i] not in HIDDEN
         lines = []
         for block in page.blocks:
             line = " ".join(html.unescape("".join(
-                piece for node, piece in block if shown[node] and likely[_owner(page, node)] > 0.5)).split())
+                piece for node, piece in block if shown[node] and likely[owners[node]] > 0.5)).split())
             if line:
                 lines.append(line)
         return "\n".join(lines)
@@ -202,7 +208,7 @@ def _counted(sources: list[str]) -> tuple[Counter, Counter]:
         page = parse(source)
         labels = markup_labels(page)
         if labels:
-            for i, found in enumerate(_evidence(page)):
+            for i, found in enumerate(_evidence(page, *_owners(page))):
                 signs.update((s, labels[i]) for s in found)
                 if i:
                     pairs[labels[page.parents[i]], labels[i]] += 1
@@ -210,13 +216,15 @@ def _counted(sources: list[str]) -> tuple[Counter, Counter]:
 
 
 def train(pages: DataFrame) -> Model:
-    """Count the potentials on at most ``SAMPLE`` pages (html), picked by a hash.
+    """Count the potentials on at most ``SAMPLE`` distinct pages (html) with a main element, picked by a hash.
 
-    Pages without a main element, longer ones and nulls are not learnt from.
-    Without any page the built-in signs decide alone.
+    Longer pages and nulls are not learnt from. Without any page the built-in
+    signs decide alone. The hashes are picked first, so only those pages move.
     """
-    picked = (pages.where(f"html is not null and length(html) <= {LONGEST}").select("html")
-              .withColumn("key", F.xxhash64("html")).orderBy("key").limit(SAMPLE).drop("key"))
+    labelled = (pages.where(f"length(html) <= {LONGEST}").where(F.col("html").rlike(rf"(?i)<({'|'.join(sorted(ROOTS))})[\s/>]"))
+                .select("html", F.xxhash64("html").alias("key")))
+    last = labelled.select("key").distinct().orderBy("key").limit(SAMPLE).agg(F.max("key")).first()[0]
+    picked = labelled.where(F.col("key") <= F.lit(last)).groupBy("key").agg(F.min("html").alias("html")).select("html")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 
@@ -88,5 +90,17 @@ def test_main_text_of_pages(spark):
                                   "page_id long, html string, text string")
     model = webpages.train(pages.where("page_id = 0"))
     texts = [r["text"] for r in webpages.extract(pages, model).orderBy("page_id").collect()]
-    assert texts[:4] == ["Head & line\nOne bold word\nTwo link more <tag>", "Prose without an article element.", "", ""]
+    assert texts == ["Head & line\nOne bold word\nTwo link more <tag>", "Prose without an article element.", "", "", ""]
+    main = "<article><p>A line of prose.</p>"
+    for end in ('<p class="cut', "<a href='x", "<p", "<!-- cut", "</artic", "<p title=it's>"):
+        assert model.text(main + end) == "A line of prose.", end
+    assert model.text(main + '<p title="never closed>More prose.</p>') == "A line of prose.\nMore prose."
     assert webpages.extract(pages.where("page_id < 0"), model).count() == 0
+
+
+@pytest.mark.parametrize("piece", ['<a b="', "<b>x", "<i>", "<div></p>", "<p>x</b>", "<b><p></p>", "<div>", "='\"", "<x y= '"])
+def test_time_grows_with_the_page(piece):
+    source = "<b>" * 20_000 + "<div>" * 20_000 + piece * 40_000
+    began = time.process_time()
+    webpages.parse(source)
+    assert time.process_time() - began < 10
