@@ -35,9 +35,15 @@ BASE_TASK_COLUMNS = [schemas.typed_name("task", c) for c in schemas.TASK_COLUMNS
 
 
 def _w(spark: SparkSession, folder: str) -> Warehouse:
+    """A warehouse that stores the base tasks, for jobs that read all their text several times."""
     return Warehouse(spark, folder, DEFAULT)
 
 
+def _lazy(spark: SparkSession, folder: str) -> Warehouse:
+    """A warehouse that stores nothing, so each scan reads only the columns that the job uses."""
+    return Warehouse(spark, folder, DEFAULT, materialize=False)
+
+
 # --- base layer -----------------------------------------------------------------
 
 def base_tasks(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,16 +86,16 @@ def snapshot_folders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def task_links(spark: SparkSession, folder: str) -> DataFrame:
-    return R.task_links(_w(spark, folder).base_tasks, DEFAULT)
+    return R.task_links(_lazy(spark, folder).base_tasks, DEFAULT)
 
 
 def open_loops_count(spark: SparkSession, folder: str) -> DataFrame:
-    return R.open_loops_count(_w(spark, folder).base_tasks, DEFAULT)
+    return R.open_loops_count(_lazy(spark, folder).base_tasks, DEFAULT)
 
 
 def lookup_tasks(spark: SparkSession, folder: str) -> DataFrame:
     """Current clean task (or its content) for every id in the change feed."""
-    w = _w(spark, folder)
+    w = _lazy(spark, folder)
     ids = w.inputs.task_changes().select("id").filter(F.col("id").isNotNull()).distinct()
     found = w.base_tasks.select(F.col("todo_id").alias("id"), F.lit(True).alias("found"),
                                 "todo_title", "todo_status", "todo_content")
@@ -113,11 +119,11 @@ def stage_tasks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_statuses(spark: SparkSession, folder: str) -> DataFrame:
-    return _w(spark, folder).dim_statuses
+    return _lazy(spark, folder).dim_statuses
 
 
 def dim_lists(spark: SparkSession, folder: str) -> DataFrame:
-    return _w(spark, folder).dim_lists
+    return _lazy(spark, folder).dim_lists
 
 
 def dim_folders(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,7 +131,7 @@ def dim_folders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_dates(spark: SparkSession, folder: str) -> DataFrame:
-    return _w(spark, folder).dim_dates
+    return _lazy(spark, folder).dim_dates
 
 
 def fact_todos(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,44 +153,44 @@ def activity_dates(spark: SparkSession, folder: str) -> DataFrame:
 # --- habits -----------------------------------------------------------------------------
 
 def habit_occurrences(spark: SparkSession, folder: str) -> DataFrame:
-    return _w(spark, folder).occurrences
+    return _lazy(spark, folder).occurrences
 
 
 def habit_buckets(spark: SparkSession, folder: str) -> DataFrame:
-    return _w(spark, folder).buckets
+    return _lazy(spark, folder).buckets
 
 
 def habit_streaks(spark: SparkSession, folder: str) -> DataFrame:
-    return _w(spark, folder).streaks.select(*habit_ops.STREAK_COLUMNS)
+    return _lazy(spark, folder).streaks.select(*habit_ops.STREAK_COLUMNS)
 
 
 def habit_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    w = _w(spark, folder)
+    w = _lazy(spark, folder)
     return habit_ops.habit_rollup(w.streaks, w.clean_tasks, w.occurrences, DEFAULT)
 
 
 def running_streak(spark: SparkSession, folder: str) -> DataFrame:
-    return habit_ops.running_streak(_w(spark, folder).occurrences, DEFAULT)
+    return habit_ops.running_streak(_lazy(spark, folder).occurrences, DEFAULT)
 
 
 def completion_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    return habit_ops.completion_gaps(_w(spark, folder).occurrences, DEFAULT)
+    return habit_ops.completion_gaps(_lazy(spark, folder).occurrences, DEFAULT)
 
 
 def habit_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    return habit_ops.habit_calendar(_w(spark, folder).occurrences)
+    return habit_ops.habit_calendar(_lazy(spark, folder).occurrences)
 
 
 def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    return habit_ops.status_transitions(_w(spark, folder).occurrences, DEFAULT)
+    return habit_ops.status_transitions(_lazy(spark, folder).occurrences, DEFAULT)
 
 
 def rolling_completions(spark: SparkSession, folder: str) -> DataFrame:
-    return habit_ops.rolling_completions(_w(spark, folder).occurrences, DEFAULT)
+    return habit_ops.rolling_completions(_lazy(spark, folder).occurrences, DEFAULT)
 
 
 def trailing_misses(spark: SparkSession, folder: str) -> DataFrame:
-    return habit_ops.trailing_misses(_w(spark, folder).occurrences, DEFAULT)
+    return habit_ops.trailing_misses(_lazy(spark, folder).occurrences, DEFAULT)
 
 
 # --- per-task classes and reports ---------------------------------------------------
@@ -318,7 +324,7 @@ def accomplishments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tag_backlog(spark: SparkSession, folder: str) -> DataFrame:
-    return R.tag_backlog(_w(spark, folder).stage, DEFAULT)
+    return R.tag_backlog(_lazy(spark, folder).stage, DEFAULT)
 
 
 # --- progress and goals ---------------------------------------------------------
@@ -328,19 +334,19 @@ def _pool(w: Warehouse) -> DataFrame:
 
 
 def list_progress(spark: SparkSession, folder: str) -> DataFrame:
-    return progress_ops.list_progress(_pool(_w(spark, folder)))
+    return progress_ops.list_progress(_pool(_lazy(spark, folder)))
 
 
 def folder_progress(spark: SparkSession, folder: str) -> DataFrame:
-    return progress_ops.folder_progress(_pool(_w(spark, folder)))
+    return progress_ops.folder_progress(_pool(_lazy(spark, folder)))
 
 
 def progress_with_subtotals(spark: SparkSession, folder: str) -> DataFrame:
-    return progress_ops.progress_with_subtotals(_pool(_w(spark, folder)))
+    return progress_ops.progress_with_subtotals(_pool(_lazy(spark, folder)))
 
 
 def goal_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    return progress_ops.goal_catalog(_w(spark, folder).stage, DEFAULT)
+    return progress_ops.goal_catalog(_lazy(spark, folder).stage, DEFAULT)
 
 
 def goal_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -348,12 +354,12 @@ def goal_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def goal_matches(spark: SparkSession, folder: str) -> DataFrame:
-    w = _w(spark, folder)
+    w = _lazy(spark, folder)
     return progress_ops.goal_matches(progress_ops.goal_catalog(w.stage, DEFAULT), w.inputs.goal_mapping())
 
 
 def goal_progress_detail(spark: SparkSession, folder: str) -> DataFrame:
-    w = _w(spark, folder)
+    w = _lazy(spark, folder)
     matches = progress_ops.goal_matches(progress_ops.goal_catalog(w.stage, DEFAULT), w.inputs.goal_mapping())
     return progress_ops.goal_progress_detail(matches, progress_ops.list_progress(_pool(w)))
 
@@ -584,7 +590,7 @@ def stream_batch_search(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def task_tags(spark: SparkSession, folder: str) -> DataFrame:
-    return R.task_tags(_w(spark, folder).base_tasks)
+    return R.task_tags(_lazy(spark, folder).base_tasks)
 
 
 FACT_REFRESH_COLUMNS = ["todo_id", "lookahead_date", "lookahead_flag", "todo_status", "done_streak", "max_streak",
@@ -678,7 +684,7 @@ def habit_heatmap_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekly_habit_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return habit_ops.weekly_habit_summary(_w(spark, folder).occurrences, DEFAULT)
+    return habit_ops.weekly_habit_summary(_lazy(spark, folder).occurrences, DEFAULT)
 
 
 def web_search(spark: SparkSession, folder: str) -> DataFrame:
@@ -740,7 +746,7 @@ def task_version_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def nested_task_fields(spark: SparkSession, folder: str) -> DataFrame:
     """The lists and records of every task as arrays and structs, and the names of malformed ones."""
-    tasks = Warehouse(spark, folder, DEFAULT, materialize=False).base_tasks
+    tasks = _lazy(spark, folder).base_tasks
     fields = {"tags": ("todo_tags", None), "exdate": ("todo_exdate", None), "childids": ("childids", None),
               "reminders": ("reminders", {"id": str, "trigger": str}), "items": ("todo_items", {"title": str, "status": int})}
     parsed = tasks.select("todo_id", *[parsed_list(F.col(c), kinds).alias(f"_{name}") for name, (c, kinds) in fields.items()])
@@ -750,15 +756,15 @@ def nested_task_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 def habit_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The days of the look-ahead window on which each active habit falls due."""
-    return forecast.habit_forecast(Warehouse(spark, folder, DEFAULT, materialize=False).base_tasks, DEFAULT)
+    return forecast.habit_forecast(_lazy(spark, folder).base_tasks, DEFAULT)
 
 
 def backlog_history(spark: SparkSession, folder: str) -> DataFrame:
     """Tasks created, closed and still open in each folder on every day."""
-    return R.backlog_history(Warehouse(spark, folder, DEFAULT, materialize=False).stage, DEFAULT)
+    return R.backlog_history(_lazy(spark, folder).stage, DEFAULT)
 
 
 def habit_series_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row per habit series with its head, completions and current streak."""
-    w = _w(spark, folder)
+    w = _lazy(spark, folder)
     return habit_ops.habit_series_summary(w.occurrences, w.clean_tasks, w.base_lists, DEFAULT)
