@@ -114,8 +114,3 @@ def fill_defaults(df: DataFrame, exclude: tuple[str, ...] = ()) -> DataFrame:
         else:
             cols.append(F.coalesce(F.col(f.name), d).alias(f.name))
     return df.select(*cols)
-
-
-def is_missing_date(c: Column) -> Column:
-    """True for NULL and for the 1900 sentinel year."""
-    return c.isNull() | (F.year(c) == 1900)

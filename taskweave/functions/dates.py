@@ -11,7 +11,6 @@ week, year × 100 + month, year × 10 + quarter, and the year.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -65,8 +64,3 @@ def date_attributes(d: Column) -> dict[str, Column]:
 def date_key(d: Column) -> Column:
     """Calendar key of a date; NULL and the 1900 sentinel map to the unknown day."""
     return surrogate_key(F.when(F.year(d) != 1900, d.cast("date")))
-
-
-def days(start: dt.date, end: dt.date) -> Column:
-    """Array of dates from ``start`` to ``end`` inclusive."""
-    return F.sequence(F.lit(start), F.lit(end))

@@ -245,20 +245,6 @@ def segment_conditions(settings: Settings = DEFAULT) -> dict[str, Column]:
     }
 
 
-def segment(view: DataFrame, *conditions: Column, any_of: bool = False) -> DataFrame:
-    """Keep rows meeting all (or, with ``any_of``, any) of the conditions.
-
-    A condition that is NULL for a row counts as not met, except that
-    negative conditions built with ``~coalesce(..., False)`` keep NULLs.
-    """
-    if not conditions:
-        return view
-    combined = conditions[0]
-    for c in conditions[1:]:
-        combined = (combined | c) if any_of else (combined & c)
-    return view.filter(F.coalesce(combined, F.lit(False)))
-
-
 def segment_report(view: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     conds = segment_conditions(settings)
     counts = view.agg(*[count_if(c, n) for n, c in conds.items()])

@@ -118,23 +118,6 @@ def dim_folders(folders: DataFrame) -> DataFrame:
     return all_rows.select(surrogate_key(F.col("folder_id")).alias("folder_key"), *folders.columns)
 
 
-def dim_dates(spark, start: dt.date, end: dt.date) -> DataFrame:
-    """One row per day from ``start`` to ``end`` plus the unknown day.
-
-    The unknown member stands for missing dates: its date is 1900-01-01 and
-    its year key 0, which is how metrics recognise "no date".
-    """
-    d = F.col("_d")
-    spine = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("_d"))
-    attrs = date_attributes(d)
-    known = spine.select(date_key(d).alias("date_key"), *[v.alias(k) for k, v in attrs.items()])
-    unknown_attrs = {k: v for k, v in date_attributes(F.lit(MISSING_DATE)).items()}
-    unknown = spark.range(1).select(
-        surrogate_key(F.lit(None).cast("date")).alias("date_key"),
-        *[(F.lit(0) if k.endswith("_key") else v).alias(k) for k, v in unknown_attrs.items()])
-    return known.unionByName(unknown.select(*known.columns))
-
-
 def calendar_bounds(stage: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """One-row frame with the first and last dated day of the data (whole years),
     widened to cover the look-ahead window."""
