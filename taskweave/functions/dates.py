@@ -11,7 +11,6 @@ week, year × 100 + month, year × 10 + quarter, and the year.
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
