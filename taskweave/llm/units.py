@@ -48,13 +48,6 @@ def starts(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def ragged(rows: list, dtype) -> Ragged:
-    """Python lists or arrays as one ragged array."""
-    lengths = np.fromiter(map(len, rows), np.int64, len(rows))
-    flat = np.concatenate([np.asarray(r, dtype) for r in rows]) if len(rows) else np.empty(0, dtype)
-    return Ragged(flat.astype(dtype, copy=False), starts(lengths))
-
-
 def flat_ragged(rows: list[list[int]], dtype) -> Ragged:
     """Many short lists of numbers as one ragged array."""
     lengths = np.fromiter(map(len, rows), np.int64, len(rows))
