@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by an adaptive scan of dimensions.
 
 Vectors are scaled to length one, turned by a random rotation and filed in lists
-around centres. A query looks into the lists whose centres are nearest. There
-its distances are summed over blocks of dimensions: after a rotation the part
+around centres. A query looks into the lists whose centres are nearest, first
+into the very nearest few: the neighbours found there are the limit that vectors
+of the other lists must beat. In each list its distances are summed over blocks of dimensions: after a rotation the part
 seen so far estimates the whole distance, and a hypothesis test abandons a
 vector once it is unlikely to come closer than the neighbours already found.
 """
@@ -21,10 +22,10 @@ from taskweave.llm.vectors import lists, matrix, ranked, usable, without_spare_c
 
 #: Vectors that the centres are fitted on.
 SAMPLE = 20_000
-#: Most lists, and the share of them that a query looks into.
-MOST_LISTS, PROBED = 256, 0.75
+#: Most lists, the share of them that a query looks into, and the share that it looks into first.
+MOST_LISTS, PROBED, FIRST = 256, 0.75, 0.1
 #: Dimensions added between two tests, and how sure a test must be (in standard errors).
-DIMENSIONS, CONFIDENCE = 16, 2.5
+DIMENSIONS, CONFIDENCE = 16, 1.25
 #: Vectors and queries of one block of a list.
 BLOCK_VECTORS, BLOCK_QUERIES = 4096, 1024
 
@@ -55,25 +56,35 @@ class Index:
         return np.argsort(-(turned @ self.centres.T), axis=1, kind="stable")[:, :count].astype(np.int32)
 
 
-def scan(queries: np.ndarray, names: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> list[tuple]:
-    """``(places, scores)`` of the ``k`` nearest of ``vectors`` for each query, other than itself."""
+def scan(queries: np.ndarray, names: np.ndarray, limits: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
+         k: int) -> list[tuple]:
+    """The nearest of ``vectors`` for each query, other than itself, as ``(places, scores, read)``.
+
+    ``limits`` holds the squared distance that each query's neighbours must beat,
+    infinite where none is known yet. Up to 2 ``k`` places come back, nearest first;
+    ``read`` counts the components that were compared.
+    """
     width, found = vectors.shape[1], []
     blocks = [slice(a, min(a + DIMENSIONS, width)) for a in range(0, width, DIMENSIONS)]
     head = min(len(vectors), 8 * k)
-    near = queries @ vectors[:head].T
     first = (vectors[:, blocks[0]] ** 2).sum(axis=1)
-    for query, name, start in zip(queries, names, near, strict=True):
-        distance = 2 - 2 * start[ids[:head] != name]
-        limit = np.partition(distance, k - 1)[k - 1] if len(distance) >= k else np.inf
+    for query, name, limit in zip(queries, names, limits, strict=True):
+        read = 0
+        if np.isinf(limit):
+            distance = 2 - 2 * (vectors[:head] @ query)[ids[:head] != name]
+            limit = np.partition(distance, k - 1)[k - 1] if len(distance) >= k else np.inf
+            read = head * width
         alive = np.flatnonzero(ids != name)
         part = first[alive] + (query[blocks[0]] ** 2).sum() - 2 * (vectors[alive, blocks[0]] @ query[blocks[0]])
+        read += len(alive) * blocks[0].stop
         for block in blocks[1:]:
             seen = block.start
             stays = part * (width / seen) <= limit * (1 + CONFIDENCE / math.sqrt(seen)) ** 2
             alive, part = alive[stays], part[stays]
             part = part + ((vectors[alive, block] - query[block]) ** 2).sum(axis=1)
-        best = np.lexsort((ids[alive], part))[:k]
-        found.append((alive[best], 1 - part[best] / 2))
+            read += len(alive) * (block.stop - block.start)
+        best = np.lexsort((ids[alive], part))[:2 * k]
+        found.append((alive[best], 1 - part[best] / 2, read))
     return found
 
 
@@ -96,6 +107,7 @@ def search(table: DataFrame, is_query, column: str = "embedding", k: int = 5) ->
     total = vectors.count()
     index = Index(matrix(sample["vector"]), min(MOST_LISTS, max(1, round(math.sqrt(total) / 2))))
     probed = max(min(8, len(index.centres)), math.ceil(PROBED * len(index.centres)))
+    near = math.ceil(FIRST * len(index.centres))
 
     def filed(name: str, count: int):
         def file(batches):
@@ -108,35 +120,44 @@ def search(table: DataFrame, is_query, column: str = "embedding", k: int = 5) ->
 
     indexed = store(vectors.mapInArrow(filed("vec_id", 1), "vec_id long, turned array<float>, lists array<int>")
                     .select("vec_id", "turned", F.col("lists")[0].alias("list")), "nearest_lists")
-    asked = rows.where(is_query).mapInArrow(filed("query_id", probed), "query_id long, turned array<float>, lists array<int>")
-    groups = max(1, math.ceil(rows.where(is_query).count() / BLOCK_QUERIES))
+    asked = store(rows.where(is_query).mapInArrow(filed("query_id", probed),
+                                                  "query_id long, turned array<float>, lists array<int>"), "nearest_asked")
+    groups = max(1, math.ceil(asked.count() / BLOCK_QUERIES))
     # At most MOST_LISTS rows: long lists are split into blocks.
     counts = {r["list"]: r["count"] for r in indexed.groupBy("list").count().collect()}
     blocks = F.array(*[F.lit(math.ceil(counts.get(i, 0) / BLOCK_VECTORS)) for i in range(len(index.centres))])
     blocked = (indexed.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks[F.col("list")]).cast("int"))
                .withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))))
-    asked = (asked.withColumn("group", F.pmod(F.xxhash64("query_id"), F.lit(groups)).cast("int"))
-             .select("query_id", "turned", "group", F.explode("lists").alias("list"))
-             .where(blocks[F.col("list")] > 0)
-             .withColumn("block", F.explode(F.sequence(F.lit(0), blocks[F.col("list")] - 1))))
-
     def look(vectors, queries):
         found = {"query_id": [], "vec_id": [], "near": []}
         if len(vectors) and len(queries):
             ids, names = vectors["vec_id"].to_numpy(), queries["query_id"].to_numpy()
-            hits = scan(matrix(queries["turned"], np.float32), names, matrix(vectors["turned"], np.float32), ids, 2 * k)
-            for name, (places, scores) in zip(names, hits, strict=True):
+            hits = scan(matrix(queries["turned"], np.float32), names, queries["limit"].to_numpy(),
+                        matrix(vectors["turned"], np.float32), ids, k)
+            for name, (places, scores, _) in zip(names, hits, strict=True):
                 found["query_id"].append(np.full(len(places), name))
                 found["vec_id"].append(ids[places])
                 found["near"].append(scores.astype(np.float64))
         empty = {"query_id": np.int64, "vec_id": np.int64, "near": np.float64}
         return pa.table({c: np.concatenate(v) if v else np.empty(0, empty[c]) for c, v in found.items()})
 
-    keys = ["list", "block", "group"]
-    found = (blocked.groupBy(*keys).cogroup(asked.groupBy(*keys))
-             .applyInArrow(look, "query_id long, vec_id long, near double"))
+    def visit(queries: DataFrame, probes) -> DataFrame:
+        """Neighbours of ``queries`` (with their ``limit``) in the lists of the array ``probes``."""
+        keys = ["list", "block", "group"]
+        spread = (queries.withColumn("group", F.pmod(F.xxhash64("query_id"), F.lit(groups)).cast("int"))
+                  .select("query_id", "turned", "limit", "group", F.explode(probes).alias("list"))
+                  .where(blocks[F.col("list")] > 0)
+                  .withColumn("block", F.explode(F.sequence(F.lit(0), blocks[F.col("list")] - 1))))
+        return (blocked.groupBy(*keys).cogroup(spread.groupBy(*keys))
+                .applyInArrow(look, "query_id long, vec_id long, near double").withColumnRenamed("near", "score"))
+
+    unlimited = F.lit(float("inf"))
+    found = store(visit(asked.withColumn("limit", unlimited), F.slice("lists", 1, near)), "nearest_first")
+    limits = ranked(found, k).where(F.col("rank") == k).select("query_id", (2 - 2 * F.col("score")).alias("limit"))
+    limited = asked.join(limits, "query_id", "left").withColumn("limit", F.coalesce("limit", unlimited))
+    found = found.unionByName(visit(limited, F.slice("lists", near + 1, probed)))
     # Rounding may swap close neighbours, so twice as many are scored exactly.
-    close = ranked(found.withColumnRenamed("near", "score"), 2 * k + 2).select("query_id", "vec_id")
+    close = ranked(found, 2 * k + 2).select("query_id", "vec_id")
     pairs = (close.join(vectors, "vec_id")
              .join(rows.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query")), "query_id"))
     return ranked(pairs.select("query_id", "vec_id", _cosine("query", "vector").alias("score")), k)
@@ -153,5 +174,3 @@ def _cosine(a: str, b: str):
 
     x, y = unit(a), unit(b)
     return dot(x, y) / F.sqrt(dot(x, x) * dot(y, y))
-
-

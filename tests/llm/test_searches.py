@@ -40,16 +40,38 @@ def test_largest_products_are_exact(spark):
 
 
 def test_nearest_are_found(spark):
-    values, table = vectors(spark)
+    rng = np.random.default_rng(4)
+    values = (rng.standard_normal((30, 64))[rng.integers(0, 30, 2000)] + 1.5 * rng.standard_normal((2000, 64))).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist(), "x", "y") for i, v in enumerate(values)], VECTORS)
     unit = values.astype(float) / np.linalg.norm(values.astype(float), axis=1, keepdims=True)
-    rows = nearest.search(table, F.col("vec_id") % 10 == 0).collect()
+    rows = nearest.search(table, F.col("vec_id") % 20 == 0).collect()
     hits = 0
-    for query in range(0, 300, 10):
+    for query in range(0, 2000, 20):
         found = {r["vec_id"]: r["score"] for r in rows if r["query_id"] == query}
         want = dict(best(unit @ unit[query], query, 5))
         hits += len(found.keys() & want.keys())
         assert all(abs(s - unit[i] @ unit[query]) < 1e-12 for i, s in found.items())
-    assert hits >= 0.9 * 150
+    assert hits >= 0.9 * 500
+
+
+def test_a_scan_abandons_far_vectors_early_and_keeps_the_nearest(spark):
+    rng = np.random.default_rng(6)
+    values = rng.standard_normal((3000, 64))
+    values[:5] = values[10] + 0.6 * rng.standard_normal((5, 64))  # the query's neighbours
+    turned, ids = nearest.Index(values, 8).turn(values), np.arange(3000)
+    limit = 2 - 2 * np.sort(turned[:5] @ turned[10])[0]
+    for known, most in ((limit, 0.5), (np.inf, 1.1)):
+        (places, scores, read), = nearest.scan(turned[10:11], ids[10:11], np.array([known]), turned, ids, 5)
+        assert places[:5].tolist() == np.argsort(-(turned @ turned[10]))[1:6].tolist()
+        assert np.allclose(scores[:5], turned[places[:5]] @ turned[10], atol=1e-5)
+        assert read < most * values.size
+
+
+@pytest.mark.parametrize("search", [topk.search, nearest.search])
+def test_repeated_rows_change_nothing(spark, search):
+    _, table = vectors(spark, 60)
+    once, twice = (sorted(map(tuple, search(t, F.col("vec_id") % 10 == 0).collect())) for t in (table, table.unionByName(table)))
+    assert once == twice and len(once) == 30
 
 
 @pytest.mark.parametrize("search", [topk.search, nearest.search])
