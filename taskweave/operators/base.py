@@ -19,11 +19,13 @@ from taskweave.operators.dedup import latest_per_key
 
 
 # Reference SQL (DuckDB, raw tables as views) for tasks gone from the extract:
-# the latest closed history version of every id the extract no longer has.
-DELETED_TASKS_SQL = """
+# the latest closed history version of every id the extract no longer has, ties to
+# the greatest values column by column.
+DELETED_TASKS_SQL = f"""
 with closed as (
     select id, title, status, valid_from, valid_to,
-           row_number() over (partition by id order by valid_to desc, valid_from desc) as rn
+           row_number() over (partition by id order by valid_to desc,
+               {", ".join(f'"{c}" desc nulls last' for c in schemas.TASK_COLUMNS)}, valid_from desc) as rn
     from task_history
     where valid_to is not null and id is not null
 )
@@ -113,7 +115,7 @@ def latest_extract(extract: DataFrame, entity: str) -> DataFrame:
 def latest_closed_versions(history: DataFrame) -> DataFrame:
     """Per id, the closed history version with the latest ``valid_to``."""
     closed = history.filter(F.col("valid_to").isNotNull())
-    return latest_per_key(closed, "id", [F.col("valid_to").desc(), F.col("valid_from").desc()])
+    return latest_per_key(closed, "id", [F.col("valid_to").desc()])
 
 
 def recover_deleted(extract: DataFrame, history: DataFrame) -> DataFrame:

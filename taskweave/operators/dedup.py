@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 def latest_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
     """Newest row per non-NULL ``key`` by ``order`` (each a sort Column).
 
-    A hash of the whole row breaks any remaining tie, so exact copies and
-    equal-ranked rows resolve the same way on every run. Spark plans
+    Of rows that still tie, the one with the greatest values wins, compared as text
+    column by column with NULL lowest, so every run picks the same one. Spark plans
     ``row_number() == 1`` with a partial group limit before the shuffle, so
     only the top row per key and task crosses the network.
     """
-    tie = F.xxhash64(*[F.col(c) for c in df.columns])
-    w = Window.partitionBy(key).orderBy(*order, tie.desc())
+    ties = [F.col(c).cast("string").desc_nulls_last() for c in df.columns if c != key]
+    w = Window.partitionBy(key).orderBy(*order, *ties)
     return (df.filter(F.col(key).isNotNull())
               .withColumn("_rn", F.row_number().over(w))
               .filter(F.col("_rn") == 1)
