@@ -523,3 +523,30 @@ def backlog_history(stage: DataFrame, settings: Settings = DEFAULT) -> DataFrame
     so_far = Window.partitionBy("folder_name").orderBy("day")
     counted = days.join(daily, ["folder_name", "day"], "left").na.fill(0, ["created", "closed"])
     return counted.withColumn("open_tasks", F.sum(F.col("created") - F.col("closed")).over(so_far))
+
+
+def list_review(lists: DataFrame, current: DataFrame, folders: DataFrame, tasks: DataFrame,
+                settings: Settings = DEFAULT) -> DataFrame:
+    """Open lists with what needs attention in each, also those without tasks.
+
+    ``current`` holds the ids (``list_id``) of the lists that still exist; the inbox
+    always does. Notes and ticklers don't count as tasks. ``closed_last_week`` covers
+    the seven days before today, and ``last_activity`` is the latest day up to today on
+    which a task was created, changed or completed.
+    """
+    today, status, due = F.lit(settings.today), F.col("todo_status"), F.to_date("todo_duedate")
+    tags, done = F.coalesce("todo_tags", F.lit("default")), F.to_date("todo_completedtime")
+    latest = F.greatest(*[F.when(F.to_date(c) <= today, F.to_date(c))
+                          for c in ("todo_createdtime", "todo_modifiedtime", "todo_completedtime")])
+    counts = {"open_tasks": status == OPEN, "to_clarify": (status == OPEN) & tags.contains("clarifyme"),
+              "overdue": (status == OPEN) & (due < today),
+              "closed_last_week": status.isin(DONE, MISSED) & done.between(F.date_sub(today, 7), F.date_sub(today, 1))}
+    per_list = (tasks.where(T.is_task(F.coalesce("todo_kind", F.lit("default")), tags))
+                     .groupBy(F.col("todo_projectid").alias("list_id"))
+                     .agg(*[F.count_if(c).alias(name) for name, c in counts.items()], F.max(latest).alias("last_activity")))
+    ids = current.select("list_id").where(F.col("list_id") != settings.inbox_id).distinct()
+    shown = lists.where(~F.coalesce("list_closed", F.lit(False)))
+    shown = shown.join(ids, "list_id", "left_semi").unionByName(shown.where(F.col("list_id") == settings.inbox_id))
+    named = shown.join(folders.select(F.col("folder_id").alias("list_groupid"), "folder_name"), "list_groupid", "left")
+    return (named.join(per_list, "list_id", "left").na.fill(0, list(counts))
+                 .select("list_id", "list_name", "folder_name", *counts, "last_activity"))

@@ -16,7 +16,7 @@ from taskweave.config import DEFAULT
 from taskweave.functions.nested import parsed_list
 from taskweave.operators import audits as A
 from taskweave.operators import base as base_ops
-from taskweave.operators import forecast
+from taskweave.operators import changelog, forecast
 from taskweave.operators import habits as habit_ops
 from taskweave.operators import incremental as incremental_ops
 from taskweave.operators import progress as progress_ops
@@ -768,3 +768,25 @@ def habit_series_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row per habit series with its head, completions and current streak."""
     w = _lazy(spark, folder)
     return habit_ops.habit_series_summary(w.occurrences, w.clean_tasks, w.base_lists, DEFAULT)
+
+
+def task_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field that the change feed changed in a task, with its old and new value."""
+    w = _lazy(spark, folder)
+    return changelog.task_change_log(w.base_tasks, w.inputs.task_changes(), settings=DEFAULT)
+
+
+# --- reviews ---------------------------------------------------------------------------------
+
+def list_review(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly review of all current lists: what needs attention and what could be archived."""
+    w = _lazy(spark, folder)
+    current = w.inputs.extract("list").select(F.col("id").alias("list_id"))
+    return R.list_review(w.base_lists, current, w.base_folders, w.base_tasks, DEFAULT)
+
+
+def horizon_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Tasks done and missed month by month for each list, folder and goal."""
+    w = _lazy(spark, folder)
+    matches = progress_ops.goal_matches(progress_ops.goal_catalog(w.stage, DEFAULT), w.inputs.goal_mapping())
+    return progress_ops.horizon_review(w.stage, matches, DEFAULT)
