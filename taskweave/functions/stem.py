@@ -137,6 +137,11 @@ def porter_stem(word: str) -> str:
     return w
 
 
+def stem_prefix(stem: str) -> str:
+    """How every word of this stem begins: no rule puts more than two new letters at a stem's end."""
+    return stem[:-2]
+
+
 def _stem_batch(words: pd.Series) -> pd.Series:
     stems = {w: porter_stem(w) for w in words.dropna().unique()}
     return words.map(stems)

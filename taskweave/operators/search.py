@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taskweave.config import DEFAULT, Settings
-from taskweave.functions.stem import stem
+from taskweave.functions.stem import porter_stem, stem, stem_prefix
 from taskweave.operators.ordered import number_rows, ordered_scan
 from taskweave.operators.reports import link as task_link
 from taskweave.operators.skew import salted_join
@@ -64,23 +64,33 @@ def search_vocabulary(fact: DataFrame, settings: Settings = DEFAULT) -> DataFram
     return words.select("token", F.col("token").alias("literal"), stemmed(F.col("token"), settings).alias("stemmed"))
 
 
-def search_postings(fact: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def search_postings(fact: DataFrame, settings: Settings = DEFAULT, term: str | None = None) -> DataFrame:
     """One row per (task, weight, lexeme) with its frequency and 1-based positions.
 
     Positions count tokens across the weight's fields in order (title,
-    content, then list and folder for B), stop words included.
+    content, then list and folder for B), stop words included. With ``term``
+    only the postings that a search for it reads are built, and only words that
+    begin like one of its stems are stemmed.
     """
     fields = _fields(fact)
     literal_b = fields.select("todo_id", F.lit("B").alias("weight"),
                               F.posexplode(F.concat("_t", "_c", "_l", "_f")).alias("_pos", "lexeme"))
-    literal_c = fields.select("todo_id", F.lit("C").alias("weight"), F.posexplode("_g").alias("_pos", "lexeme"))
+    literal = literal_b.unionByName(
+        fields.select("todo_id", F.lit("C").alias("weight"), F.posexplode("_g").alias("_pos", "lexeme")))
     words_a = (fields.select("todo_id", F.posexplode(F.concat("_t", "_c")).alias("_pos", "_word"))
-                     .filter(~is_stop_word(F.col("_word"), settings))
-                     .select("todo_id", F.lit("A").alias("weight"), "_pos", stem(F.col("_word")).alias("lexeme")))
-    every = words_a.unionByName(literal_b).unionByName(literal_c)
-    return (every.groupBy("todo_id", "weight", "lexeme")
-                 .agg(F.count(F.lit(1)).cast("int").alias("frequency"),
-                      F.array_sort(F.collect_list((F.col("_pos") + 1).cast("int"))).alias("positions")))
+                     .filter(~is_stop_word(F.col("_word"), settings)))
+    if term is not None:
+        words = [r[0] for r in fact.sparkSession.range(1).select(F.explode(tokens(F.lit(term)))).distinct().collect()]
+        stems = sorted({porter_stem(w) for w in words if w not in settings.stop_words})
+        literal = literal.filter(F.col("lexeme").isin(words))
+        words_a = words_a.filter(F.exists(F.array(*map(F.lit, map(stem_prefix, stems))).cast("array<string>"),
+                                          lambda prefix: F.col("_word").startswith(prefix)))
+    stemmed_a = words_a.select("todo_id", F.lit("A").alias("weight"), "_pos", stem(F.col("_word")).alias("lexeme"))
+    if term is not None:
+        stemmed_a = stemmed_a.filter(F.col("lexeme").isin(stems))
+    return (stemmed_a.unionByName(literal).groupBy("todo_id", "weight", "lexeme")
+                     .agg(F.count(F.lit(1)).cast("int").alias("frequency"),
+                          F.array_sort(F.collect_list((F.col("_pos") + 1).cast("int"))).alias("positions")))
 
 
 def weight_value(weight: Column, settings: Settings = DEFAULT) -> Column:
@@ -181,15 +191,45 @@ def top_pages(ranked: DataFrame, bounds: DataFrame, order: list[Column], value_c
                     .select("request_id", F.col("position").cast("int"), *value_cols))
 
 
+def pages_without(asked: DataFrame, excluded: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Where the tasks of each request's page stand when some tasks are left out.
+
+    ``asked`` holds per request the run of positions it may read (``_key``, ``_lo`` to
+    ``_hi``) and its page (``_first`` to ``_last``); ``excluded`` the positions to leave
+    out (``request_id``, ``_pos``). Between two excluded tasks the places of the others
+    differ from their positions by a constant, so each gap is cut to the page by
+    arithmetic and only the rows of the page are generated. Returns ``request_id``,
+    ``_key``, ``_pos`` and the place in the results as ``position``.
+    """
+    run = asked.select("request_id", "_lo", "_hi")
+    inside = (salted_join(excluded, run, ["request_id"], "inner", "_pos", settings.salt_buckets)
+              .filter(F.col("_pos").between(F.col("_lo"), F.col("_hi")))
+              .select("request_id", (F.col("_pos") - F.col("_lo") + 1).alias("_at")).distinct())
+    scanned = ordered_scan(inside, ["request_id"], ["_at"], counts_before={"_left_out": F.lit(1)},
+                           previous={"_before": F.col("_at")}, blocks=settings.scan_blocks)
+    gaps = scanned.select("request_id", "_left_out", (F.coalesce("_before", F.lit(0)) + 1).alias("_from"),
+                          (F.col("_at") - 1).alias("_to"))
+    ends = inside.groupBy("request_id").agg(F.count(F.lit(1)).alias("_left_out"), F.max("_at").alias("_at"))
+    last = (run.join(ends, "request_id", "left")
+               .select("request_id", F.coalesce("_left_out", F.lit(0)).alias("_left_out"),
+                       (F.coalesce("_at", F.lit(0)) + 1).alias("_from"), (F.col("_hi") - F.col("_lo") + 1).alias("_to")))
+    first_place = F.greatest(F.col("_from") - F.col("_left_out"), F.col("_first"))
+    last_place = F.least(F.col("_to") - F.col("_left_out"), F.col("_last"))
+    return (salted_join(gaps.unionByName(last), asked, ["request_id"], "inner", "_from", settings.salt_buckets)
+            .withColumns({"_a": first_place, "_b": last_place}).filter(F.col("_a") <= F.col("_b"))
+            .select("request_id", "_key", "_lo", "_left_out", F.explode(F.sequence("_a", "_b")).alias("_place"))
+            .select("request_id", "_key", (F.col("_place") + F.col("_left_out") + F.col("_lo") - 1).alias("_pos"),
+                    F.col("_place").cast("int").alias("position")))
+
+
 def batch_search(fact: DataFrame, postings: DataFrame, requests: DataFrame,
                  settings: Settings = DEFAULT) -> DataFrame:
     """Every request's page of open tasks by rank (descending), then task id.
 
     A request whose only words are exclusions matches every open task without
-    them (rank 0). Those candidates are drawn from the open tasks numbered by
-    id: a request needing the first ``k`` survivors reads positions up to
-    ``k`` plus its number of excluded tasks, an equi-join on position rather
-    than a pairing of every request with every task.
+    them (rank 0). Its page is found by position among the open tasks numbered by
+    id, an equi-join on position rather than a pairing of every request with every
+    task.
     """
     words = query_words(requests.filter(F.col("query").isNotNull()))
     need = include_counts(words)
@@ -203,18 +243,15 @@ def batch_search(fact: DataFrame, postings: DataFrame, requests: DataFrame,
 
     bounds = page_bounds(requests, settings)
     only_excl = need.filter(F.col("include_words") == 0).join(bounds, "request_id")
-    excluded = matched.filter(F.col("has_excluded")).select("request_id", "todo_id")
-    n_excluded = excluded.groupBy("request_id").agg(F.count(F.lit(1)).alias("_n_excl"))
-    numbered = number_rows(open_ids, ["todo_id"], "_open_pos", settings.scan_blocks)
-    reach = (only_excl.join(n_excluded, "request_id", "left")
-                      .select("request_id", F.explode(F.sequence(F.lit(1), F.col("_last") + F.coalesce(
-                          "_n_excl", F.lit(0)))).alias("_open_pos")))
-    ranked_excl = (reach.join(numbered, "_open_pos")
-                        .join(excluded, ["request_id", "todo_id"], "left_anti")
-                        .select("request_id", "todo_id", F.lit(0.0).alias("rank")))
-
-    ranked = ranked_incl.unionByName(ranked_excl)
-    return top_pages(ranked, bounds, [F.col("rank").desc(), F.col("todo_id")], ["todo_id", "rank"])
+    numbered = number_rows(open_ids, ["todo_id"], "_pos", settings.scan_blocks)
+    excluded = (matched.filter(F.col("has_excluded")).join(only_excl.select("request_id"), "request_id", "left_semi")
+                       .join(numbered, "todo_id").select("request_id", "_pos"))
+    asked = only_excl.select("request_id", F.lit("").alias("_key"), F.lit(1).alias("_lo"),
+                             F.lit(2 ** 31 - 1).alias("_hi"), "_first", "_last")
+    by_position = (pages_without(asked, excluded, settings).join(numbered, "_pos")
+                   .select("request_id", "position", "todo_id", F.lit(0.0).alias("rank")))
+    by_rank = top_pages(ranked_incl, bounds, [F.col("rank").desc(), F.col("todo_id")], ["todo_id", "rank"])
+    return by_rank.unionByName(by_position)
 
 
 def _browse_key(kind: Column, list_id: Column, status: Column) -> Column:
@@ -236,8 +273,8 @@ def browse_tasks(fact: DataFrame, postings: DataFrame, requests: DataFrame,
     literal postings. Requests without words read the tasks of the partition
     their list and status filters select, ordered by (due, id): the due range
     is a contiguous run of positions found with running counts, and only the
-    positions of the requested page (plus the number of excluded tasks) are
-    joined, so no request is paired with every task.
+    positions of the requested page are joined, so no request is paired with
+    every task.
     """
     tasks = (fact.filter(F.col("todo_id").isNotNull())
                  .select("todo_id", "todo_projectid", "todo_status", "todo_duedate", "todo_title",
@@ -292,21 +329,14 @@ def browse_tasks(fact: DataFrame, postings: DataFrame, requests: DataFrame,
                     .agg(F.max(F.when(F.col("_side") == "from", F.col("_before") + 1)).alias("_lo"),
                          F.max(F.when(F.col("_side") == "to", F.col("_before"))).alias("_hi")))
     sizes = daily.groupBy("_key").agg(F.sum("_n").alias("_size"))
-    excluded = matched.filter(F.col("has_excluded")).select("request_id", "todo_id")
-    n_excluded = excluded.groupBy("request_id").agg(F.count(F.lit(1)).alias("_n_excl"))
+    excluded = (matched.filter(F.col("has_excluded")).join(plain.select("request_id", "_key"), "request_id")
+                       .join(numbered.select("_key", "todo_id", "_pos"), ["_key", "todo_id"]).select("request_id", "_pos"))
     ranged = (plain.join(bounds, "request_id").join(edges, "request_id", "left").join(sizes, "_key", "left")
-                   .join(n_excluded, "request_id", "left")
-                   .select("request_id", "_key",
-                           F.coalesce("_lo", F.lit(1)).alias("_lo"),
-                           F.least(F.coalesce("_hi", "_size", F.lit(0)),
-                                   F.coalesce("_lo", F.lit(1)) + F.col("_last") - 1
-                                   + F.coalesce("_n_excl", F.lit(0))).alias("_end")))
-    reach = (ranged.filter(F.col("_end") >= F.col("_lo"))
-                   .select("request_id", "_key", F.explode(F.sequence("_lo", "_end")).alias("_pos")))
-    by_position = (reach.join(numbered, ["_key", "_pos"])
-                        .join(excluded, ["request_id", "todo_id"], "left_anti")
-                        .select("request_id", *out_cols))
-    return top_pages(by_words.unionByName(by_position), bounds, order, out_cols)
+                   .select("request_id", "_key", F.coalesce("_lo", F.lit(1)).alias("_lo"),
+                           F.coalesce("_hi", "_size", F.lit(0)).alias("_hi"), "_first", "_last"))
+    by_position = (pages_without(ranged, excluded, settings).join(numbered, ["_key", "_pos"])
+                   .select("request_id", "position", *out_cols))
+    return top_pages(by_words, bounds, order, out_cols).unionByName(by_position)
 
 
 def query_phrases(requests: DataFrame, query_col: str = "query") -> DataFrame:

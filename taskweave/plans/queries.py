@@ -538,8 +538,9 @@ def search_postings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def search_tasks(spark: SparkSession, folder: str, term: str = SEARCH_TERM) -> DataFrame:
-    w = _w(spark, folder)
-    return search_ops.search_tasks(w.stage, w.postings, term, DEFAULT)
+    """Ranked open tasks for one term, straight from the staged tasks without an index."""
+    stage = _lazy(spark, folder).stage.filter(F.col("todo_status") == search_ops.OPEN)
+    return search_ops.search_tasks(stage, search_ops.search_postings(stage, DEFAULT, term), term, DEFAULT)
 
 
 def batch_search(spark: SparkSession, folder: str) -> DataFrame:

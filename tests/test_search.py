@@ -1,5 +1,6 @@
 """Postings and searches against a brute-force pass in Python."""
 
+import random
 import re
 from collections import defaultdict
 
@@ -82,6 +83,32 @@ def test_search_tasks_match_brute_force(spark):
     assert set(got) == {"t1", "t4"}
 
 
+def test_postings_of_a_term_answer_it_alike(spark):
+    fact = spark.createDataFrame(ROWS, FACT)
+    for term in ("GARDEN review", "the gardens", "café", "✅", "nothing here"):
+        every, few = search.search_postings(fact, SETTINGS), search.search_postings(fact, SETTINGS, term)
+        found = [sorted(map(tuple, search.search_tasks(fact, p, term, SETTINGS).collect())) for p in (every, few)]
+        assert found[0] == found[1]
+        assert few.exceptAll(every).isEmpty() and few.count() < every.count()
+
+
+def test_pages_skip_tasks_that_are_left_out(spark):
+    rng = random.Random(2)
+    asked, excluded, expected = [], [], set()
+    for request in range(40):
+        low, first = rng.randint(1, 9), rng.randint(1, 12)
+        high, last = low + rng.randint(-1, 25), first + rng.randint(0, 6)
+        out = rng.sample(range(1, 41), rng.choice([0, 1, 12, 40]))
+        asked.append((request, f"k{request % 3}", low, high, first, last))
+        excluded += [(request, at) for at in out]
+        left = [at for at in range(low, high + 1) if at not in out]
+        expected |= {(request, f"k{request % 3}", at, place) for place, at in enumerate(left, 1) if first <= place <= last}
+    found = search.pages_without(
+        spark.createDataFrame(asked, "request_id long, _key string, _lo long, _hi long, _first int, _last int"),
+        spark.createDataFrame(excluded, "request_id long, _pos int"), SETTINGS)
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 def test_batch_search_pages_and_exclusions(spark):
     fact = spark.createDataFrame(ROWS, FACT)
     postings = search.search_postings(fact, SETTINGS)

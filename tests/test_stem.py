@@ -1,4 +1,4 @@
-from taskweave.functions.stem import porter_stem
+from taskweave.functions.stem import porter_stem, stem_prefix
 
 # Word pairs printed as examples in Porter's 1980 paper, step by step.
 PAPER_EXAMPLES = {
@@ -35,3 +35,12 @@ def test_short_and_non_ascii_words_pass_through():
     assert porter_stem("is") == "is"
     assert porter_stem("日程") == "日程"
     assert porter_stem("2024") == "2024"
+
+
+def test_words_begin_with_the_prefix_of_their_stem():
+    endings = ["", "s", "es", "ed", "ing", "y", "ly", "ably", "ibly", "ability", "ibility", "ality", "ivity", "ational", "ation", "ator", "ization",
+               "izer", "ization", "ency", "ancy", "ently", "ously", "ousness", "fulness", "iveness", "icate", "ative", "alize", "icity", "ical",
+               "ness", "ement", "ment", "ies", "sses", "eed", "logy", "ated", "bling", "izing", "ied", "tional", "ionally"]
+    roots = ["", "a", "b", "be", "sens", "poss", "rel", "compar", "organ", "hop", "tann", "fizz", "troubl", "conflat", "s", "ya", "toy", "vi"]
+    words = {root + first + second for root in roots for first in endings for second in endings}
+    assert [w for w in words if not w.startswith(stem_prefix(porter_stem(w)))] == []
