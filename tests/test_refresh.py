@@ -4,7 +4,9 @@ and the changes taken together as one extract."""
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from taskweave import schemas
 from taskweave.operators import base
 from taskweave.plans import queries as q
 from taskweave.sources.extracts import Inputs
@@ -37,5 +39,24 @@ def test_applying_changes_twice_changes_nothing(spark, small):
     assert twice.exceptAll(once).count() == 0 and once.exceptAll(twice).count() == 0
 
 
+def test_a_micro_batch_writes_only_the_tasks_it_names(spark, tmp_path):
+    from taskweave.plans import refresh as plan
+    # Made-up tasks: the first batch changes a and adds d, the second brings an older version of a.
+    made = lambda rows: spark.createDataFrame(
+        [{"id": i, "title": t, "modifiedtime": f"2024-06-{day:02d}T00:00:00.000+0000"} for i, t, day in rows],
+        "id string, title string, modifiedtime string")
+    full = lambda df: df.select(*[F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in schemas.TASK_COLUMNS])
+    history = spark.createDataFrame([], schemas.history_schema("task"))
+    table = plan.TaskTable(spark, str(tmp_path / "tasks"))
+    table.write(base.base_tasks(full(made([("a", "old", 2), ("b", "b", 2), ("c", "c", 2)])), history), version=plan.BASE_VERSION)
+    for rows in ([("a", "new", 3), ("d", "d", 3)], [("a", "late", 1)]):
+        arrived = F.lit("2024-07-01").cast("timestamp_ntz").alias("arrived_at")
+        full(made(rows)).select("*", arrived).coalesce(1).write.mode("append").parquet(str(tmp_path / "changes"))
+        plan.stream_refresh_base(spark, str(tmp_path / "changes"), table, str(tmp_path / "checkpoint"))
+    written = [spark.read.parquet(table.version_path(v)).count() for v in table.versions()]
+    assert written == [3, 2, 1]
+    assert {r.todo_id: r.todo_title for r in table.read().collect()} == {"a": "new", "b": "b", "c": "c", "d": "d"}
+
+
 def test_data_dir_is_given():
     assert os.path.isdir(os.environ["TEST_DATA_DIR"])
