@@ -57,6 +57,11 @@ def test_postings_match_brute_force(spark):
     assert got == _brute_postings()
 
 
+def test_postings_are_built_without_a_shuffle(spark):
+    plan = search.search_postings(spark.createDataFrame(ROWS, FACT), SETTINGS)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
 def _brute_search(words, excluded=()):
     postings = _brute_postings()
     results = {}
