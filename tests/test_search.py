@@ -6,7 +6,7 @@ from collections import defaultdict
 
 from taskweave.config import Settings
 from taskweave.functions.stem import porter_stem
-from taskweave.operators import search
+from taskweave.operators import blocks, search
 
 FACT = ("todo_id string, todo_status string, todo_title string, todo_content string, todo_tags string, "
         "list_name string, folder_name string, todo_projectid string, todo_duedate timestamp_ntz")
@@ -160,3 +160,16 @@ def test_phrase_search_matches_brute_force(spark):
                 expected.add((rid, r[0]))
     assert got == expected
     assert (1, "t1") in got
+
+
+def test_matches_of_a_common_word_stay_in_their_block(spark):
+    """Two thousand made-up tasks share a word; a page of three takes at most three of each block."""
+    tasks = [(f"t{i:04d}", "0", "garden " * (1 + i % 7), None, None, None, None, None, None) for i in range(2000)]
+    fact, settings = spark.createDataFrame(tasks, FACT), Settings(search_blocks=4)
+    asked = spark.createDataFrame(
+        [(r, [(0, False, "garden")], 1, 3) for r in range(50)],
+        "request_id long, terms array<struct<alternative: int, excluded: boolean, term: string>>, _first int, _last int")
+    found, asked = blocks.found_tasks(fact, search.search_postings(fact, settings), asked, settings=settings)
+    assert found.count() <= 3 * 4
+    best = blocks.pages(found, asked, [found["rank"].desc(), found["todo_id"]]).select("request_id", "position", "todo_id", "rank")
+    assert sorted(map(tuple, best.collect())) == [(r, p, f"t{7 * p - 1:04d}", 9.8) for r in range(50) for p in (1, 2, 3)]
