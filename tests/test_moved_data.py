@@ -9,6 +9,6 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", ["inbox_by_list", "habit_rollup"])
+@pytest.mark.parametrize("job", ["inbox_by_list", "habit_rollup", "trailing_misses"])
 def test_newest_versions_are_found_once(spark, small, job):
     assert "task_extract" not in plan(getattr(q, job)(spark, small))
