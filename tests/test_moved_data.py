@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from taskweave.operators import habits, star
+from taskweave.operators.compare import row_changes
 from taskweave.operators.skew import lookup_join
 from taskweave.plans import queries as q
 
@@ -38,3 +39,13 @@ def test_only_possible_occurrences_are_joined_to_habits(spark):
     fact = star.task_fact(stage, occurrences, streaks).filter("todo_id is not null")
     assert {(r.todo_id, r.is_repeat, r.attempts) for r in fact.collect()} == {
         ("head", True, 1), ("done", True, 1), ("plain", None, None), ("open", None, None)}
+
+
+def test_only_touched_tasks_are_compared(spark):
+    schema = "todo_id string, weight string, title string"
+    before = spark.createDataFrame([("a", "A", "old"), ("a", "B", "same"), ("b", "A", "b"), ("c", "A", "gone")], schema)
+    after = spark.createDataFrame([("a", "A", "new"), ("a", "B", "same"), ("b", "A", "b"), ("d", "A", "added")], schema)
+    touched = spark.createDataFrame([("a",), ("c",), ("d",), ("unknown",)], "todo_id string")
+    every, some = (row_changes(before, after, ["todo_id", "weight"], schema.replace(" string", "").split(", "), t).collect()
+                   for t in (None, touched))
+    assert every == some and tuple(some[0]) == (4, 4, 1, 1, 1)
