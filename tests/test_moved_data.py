@@ -1,10 +1,14 @@
 """Jobs move the long texts of tasks no more often than they have to."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from taskweave.operators import habits, star
+from taskweave.operators import habits, refresh, star
+from taskweave.operators.base import RECOVERED
 from taskweave.operators.compare import row_changes
+from taskweave.operators.dedup import latest_in_place, latest_per_key
 from taskweave.operators.skew import lookup_join
 from taskweave.plans import queries as q
 
@@ -49,3 +53,27 @@ def test_only_touched_tasks_are_compared(spark):
     every, some = (row_changes(before, after, ["todo_id", "weight"], schema.replace(" string", "").split(", "), t).collect()
                    for t in (None, touched))
     assert every == some and tuple(some[0]) == (4, 4, 1, 1, 1)
+
+
+def test_only_rows_of_repeated_keys_are_shuffled(spark):
+    rows = spark.createDataFrame([("old", "a", 1), ("new", "a", 2), ("x", "b", None), ("tie", "c", 3), ("tied", "c", 3), (None, "c", 3), ("no key", None, 9)],
+                                 "text string, id string, at int")
+    newest = [F.col("at").desc_nulls_last()]
+    expected = {("new", "a", 2), ("x", "b", None), ("tied", "c", 3)}
+    for found in (latest_per_key(rows, "id", newest), latest_in_place(rows, "id", newest), latest_in_place(rows, "id", newest, limit=-1)):
+        assert {tuple(r) for r in found.select("text", "id", "at").collect()} == expected
+    assert "Exchange" not in plan(latest_in_place(rows, "id", newest)).split("LeftAnti")[0]
+    assert not re.search(r"text#\d+ AS ", plan(latest_per_key(rows, "id", newest)))  # no second copy of a text
+
+
+def test_a_refresh_leaves_untouched_tasks_in_place(spark):
+    schema = "todo_id string, todo_modifiedtime timestamp_ntz, todo_etag string, todo_title string"
+    stored = spark.createDataFrame([("a", None, "1", "old"), ("b", None, "1", "same"), ("c", None, "3", "newer")], schema)
+    changes = spark.createDataFrame([("a", None, "2", "new"), ("c", None, "2", "late"), ("d", None, "1", "added")], schema)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = refresh.upsert(stored.withColumn(RECOVERED, F.lit(False)), changes)
+        assert "SortMergeJoin" not in plan(found)
+        assert {(r.todo_id, r.todo_title) for r in found.collect()} == {("a", "new"), ("b", "same"), ("c", "newer"), ("d", "added")}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
