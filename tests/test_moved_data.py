@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from taskweave.operators import habits, refresh, star
+from taskweave.operators import habits, refresh, search, star
 from taskweave.operators.base import RECOVERED
 from taskweave.operators.compare import row_changes
 from taskweave.operators.dedup import latest_in_place, latest_per_key
 from taskweave.operators.skew import lookup_join
+from taskweave.plans import daily
 from taskweave.plans import queries as q
 
 
@@ -77,3 +78,15 @@ def test_a_refresh_leaves_untouched_tasks_in_place(spark):
         assert {(r.todo_id, r.todo_title) for r in found.collect()} == {("a", "new"), ("b", "same"), ("c", "newer"), ("d", "added")}
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_postings_of_untouched_tasks_are_not_sorted_into_new_ranges(spark):
+    schema = "todo_id string, todo_title string, todo_content string, list_name string, folder_name string, todo_tags string"
+    before = spark.createDataFrame([("a", "old words", "x", "Home", None, None), ("b", "same words", "y", "Home", None, None)], schema)
+    after = spark.createDataFrame([("a", "new words", "x", "Work", None, None), ("b", "same words", "y", "Home", None, None), ("c", "added", None, None, None, "t")], schema)
+    touched = spark.createDataFrame([("a",), ("c",), (None,)], "todo_id string")
+    expected = sorted(map(str, search.search_postings(after).collect()))
+    few, many = (daily.refresh_postings(search.search_postings(before), after, touched, limit=n) for n in (1000, -1))
+    assert sorted(map(str, few.collect())) == sorted(map(str, many.collect())) == expected
+    above_kept = plan(few).split("LeftAnti")[0]
+    assert "rangepartitioning" not in above_kept and "rangepartitioning" in plan(many).split("LeftAnti")[0]
